@@ -69,7 +69,6 @@ def latest_payment_versions(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
         payments.join(conflicts, "id")
         .filter(micros_since_epoch("received_at") == F.col("_latest"))
         .drop("_latest")
-        .dropDuplicates()
     )
     return kept, quarantine_rows(rejected, "transaction", "id",
                                  "different versions share the latest received_at")
@@ -142,8 +141,8 @@ def resolve_users(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(~F.col("_settled"), F.lit("different rows for the id in its first file")
                     ).otherwise(F.lit("differs from the row of an earlier file"))
     rejected = quarantine_rows(
-        conflicting.withColumn("_reason", reason).select(*users.columns, "_reason")
-        .dropDuplicates(), "user", "id", F.col("_reason"))
+        conflicting.withColumn("_reason", reason).select(*users.columns, "_reason"),
+        "user", "id", F.col("_reason"))
     return kept, rejected.select("table_name", "row_key", "reason", "row_json")
 
 
@@ -179,7 +178,7 @@ def resolve_products(products: DataFrame) -> tuple[DataFrame, DataFrame]:
         "id", "product_name", price.alias("price"), "colour",
         F.col("weight").try_cast("decimal(6,2)").alias("weight"),
         "warehouse_id", F.lit("USD").alias("currency"))
-    repeated = products.join(per_id.filter(~settled).select("id"), "id").dropDuplicates()
+    repeated = products.join(per_id.filter(~settled).select("id"), "id")
     unreadable = chosen.filter(F.col("price").isNotNull() & price.isNull())
     rejected = quarantine_rows(repeated, "product", "id",
                                "different rows for the id").unionByName(

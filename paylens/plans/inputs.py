@@ -95,3 +95,24 @@ current_payments AS (
     AND (user_id IS NULL OR user_id IN (SELECT id FROM loaded_users))),
 approved_payments AS (SELECT * FROM current_payments WHERE declined = false)
 """
+
+# Continues LOADED_TABLES_SQL with the loaded products and the bridge.
+PRODUCTS_AND_BRIDGE_SQL = r""",
+product_versions AS (SELECT DISTINCT * FROM products),
+product_prices AS (
+  SELECT *, regexp_replace(replace(price, '$', ''), '^\s+|\s+$', '', 'g') AS price_text
+  FROM product_versions
+  WHERE id IN (SELECT id FROM product_versions GROUP BY id HAVING count(*) = 1)),
+loaded_products AS (
+  SELECT id, product_name,
+         CASE WHEN regexp_full_match(price_text, '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(price_text AS DECIMAL(10,2)) END AS price,
+         colour, TRY_CAST(weight AS DECIMAL(6,2)) AS weight, warehouse_id,
+         'USD' AS currency
+  FROM product_prices),
+bridge AS (
+  SELECT DISTINCT i.id AS transaction_id, lp.id AS product_id
+  FROM (SELECT id, unnest(string_split(replace(product_ids, ' ', ''), ',')) AS item
+        FROM current_payments WHERE product_ids IS NOT NULL) i
+  JOIN loaded_products lp ON i.item = lp.id::VARCHAR)
+"""

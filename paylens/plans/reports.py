@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.columns import round_mean_2, same_text_ci_ai
-from paylens.plans.inputs import (LOADED_TABLES_SQL, approved, current_payments,
-                                  loaded_cards, loaded_companies, loaded_users)
+from paylens.operators import cards as card_ops
+from paylens.operators.bridge import payment_products
+from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, approved,
+                                  current_payments, loaded_cards, loaded_companies,
+                                  loaded_products, loaded_users)
+from paylens.sources.raw import read_raw
 
 DEFAULT_COMPANY_NAME = "Örnvik Dalsel Lárin GmbH"
 PAYMENT_OUTPUT = ["id", "credit_card_id", "company_id", "user_id", "lat", "longitude",
@@ -404,3 +408,62 @@ SELECT country, count(*)::BIGINT AS num_companies FROM loaded_companies
 WHERE country IS NOT NULL AND company_id IN (SELECT company_id FROM approved_payments)
 GROUP BY country
 """
+
+
+def latest_payments_per_card(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Each card's ``n`` most recent payments; ties share a rank, so more can remain."""
+    return card_ops.latest_per_card(current_payments(spark, folder), n).select(
+        "id", "credit_card_id", "timestamp", "declined",
+        F.col("transaction_rank").cast("int").alias("transaction_rank"))
+
+
+LATEST_PAYMENTS_PER_CARD_SQL = LOADED_TABLES_SQL + """,
+ranked AS (
+  SELECT id, credit_card_id, "timestamp", declined,
+         rank() OVER (PARTITION BY credit_card_id ORDER BY "timestamp" DESC NULLS LAST)
+           AS transaction_rank
+  FROM current_payments WHERE credit_card_id IS NOT NULL)
+SELECT * FROM ranked WHERE transaction_rank <= 3
+"""
+
+
+def _bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_products(current_payments(spark, folder), loaded_products(spark, folder))
+
+
+def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct payments listing each sold product (declined included)."""
+    return _bridge(spark, folder).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("total_sales"))
+
+
+PRODUCT_SALES_SQL = LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + """
+SELECT product_id, count(*)::BIGINT AS total_sales FROM bridge GROUP BY product_id
+"""
+
+
+def product_sales_named(spark: SparkSession, folder: str) -> DataFrame:
+    """``product_sales`` with each product's name: aggregate first, then look up."""
+    names = loaded_products(spark, folder).select(F.col("id").alias("product_id"),
+                                                  "product_name")
+    return (product_sales(spark, folder).join(names, "product_id", "left")
+            .select("product_id", "product_name", "total_sales"))
+
+
+PRODUCT_SALES_NAMED_SQL = LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + """
+SELECT b.product_id, lp.product_name, count(*)::BIGINT AS total_sales
+FROM bridge b LEFT JOIN loaded_products lp ON b.product_id = lp.id
+GROUP BY b.product_id, lp.product_name
+"""
+
+
+def active_card_count(spark: SparkSession, folder: str, latest_only: bool = False
+                      ) -> DataFrame:
+    """``Active`` rows of the stored status history (every snapshot counts)."""
+    return card_ops.active_count(read_raw(spark, folder, "card_status_log"), latest_only)
+
+
+ACTIVE_CARD_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE card_status = 'Active')::BIGINT AS active_cards_count
+FROM card_status_log
+"""
