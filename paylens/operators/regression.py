@@ -11,6 +11,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 Z_975 = 1.959964  # two-sided 95% normal quantile
@@ -96,7 +97,7 @@ def t_two_sided_p(t: float, df: float) -> float:
     return _incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def t_test_p(t: pd.Series, df: pd.Series) -> pd.Series:
     """Column form of ``t_two_sided_p``; runs on aggregated rows (one per group)."""
     return pd.Series([None if (pd.isna(a) or pd.isna(b)) else t_two_sided_p(float(a), float(b))

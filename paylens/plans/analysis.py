@@ -31,7 +31,7 @@ def user_age(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF)
     return users_with_age(loaded_users(spark, folder), as_of).select("id", "birth_date", "age")
 
 
-_USER_AGE_SQL = r""",
+USER_AGE_STEP_SQL = r""",
 user_age AS (
   SELECT id, birth_date,
          CASE WHEN regexp_full_match(birth_date,
@@ -50,7 +50,7 @@ payments_with_user AS (
   JOIN user_age_years a ON a.id = u.id)
 """
 
-USER_AGE_SQL = LOADED_TABLES_SQL + _USER_AGE_SQL + "SELECT * FROM user_age_years"
+USER_AGE_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + "SELECT * FROM user_age_years"
 
 
 def with_user(payments: DataFrame, users: DataFrame, as_of: _dt.date = DEFAULT_AS_OF
@@ -68,7 +68,7 @@ def payments_with_user(spark: SparkSession, folder: str) -> DataFrame:
     return with_user(current_payments(spark, folder), loaded_users(spark, folder))
 
 
-PAYMENTS_WITH_USER_SQL = LOADED_TABLES_SQL + _USER_AGE_SQL + "SELECT * FROM payments_with_user"
+PAYMENTS_WITH_USER_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + "SELECT * FROM payments_with_user"
 
 
 def line_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def payment_line_items(spark: SparkSession, folder: str) -> DataFrame:
     return line_items(spark, folder)
 
 
-_LINE_ITEMS_SQL = """,
+LINE_ITEMS_STEP_SQL = """,
 line_items AS (
   SELECT w.transaction_id, w.user_id, w.amount, w.age, w.country, b.product_id, lp.price
   FROM payments_with_user w JOIN bridge b ON w.transaction_id = b.transaction_id
@@ -95,8 +95,8 @@ line_items AS (
   WHERE w.declined = false)
 """
 
-PAYMENT_LINE_ITEMS_SQL = (LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + _USER_AGE_SQL
-                          + _LINE_ITEMS_SQL + "SELECT * FROM line_items")
+PAYMENTLINE_ITEMS_STEP_SQL = (LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + USER_AGE_STEP_SQL
+                          + LINE_ITEMS_STEP_SQL + "SELECT * FROM line_items")
 
 
 def basket_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,8 @@ def basket_price(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.avg(F.col("price").cast("double")).alias("price")))
 
 
-BASKET_PRICE_SQL = (LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + _USER_AGE_SQL
-                    + _LINE_ITEMS_SQL + """
+BASKET_PRICE_SQL = (LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + USER_AGE_STEP_SQL
+                    + LINE_ITEMS_STEP_SQL + """
 SELECT transaction_id, amount, avg(price::DOUBLE) AS price FROM line_items
 WHERE price IS NOT NULL GROUP BY transaction_id, amount
 """)
@@ -128,13 +128,13 @@ def avg_amount_by_age(spark: SparkSession, folder: str) -> DataFrame:
     return mean_amount_by_age(approved_with_user(spark, folder))
 
 
-_AGE_MEANS_SQL = """,
+AGE_MEANS_STEP_SQL = """,
 age_means AS (
   SELECT age, avg(amount::DOUBLE) AS amount FROM payments_with_user
   WHERE declined = false AND age IS NOT NULL AND amount IS NOT NULL GROUP BY age)
 """
 
-AVG_AMOUNT_BY_AGE_SQL = (LOADED_TABLES_SQL + _USER_AGE_SQL + _AGE_MEANS_SQL
+AVG_AMOUNT_BY_AGE_SQL = (LOADED_TABLES_SQL + USER_AGE_STEP_SQL + AGE_MEANS_STEP_SQL
                          + "SELECT * FROM age_means")
 
 
@@ -147,7 +147,7 @@ def approval_summary(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("approved", F.col("total") - F.col("declined")))
 
 
-APPROVAL_SUMMARY_SQL = LOADED_TABLES_SQL + _USER_AGE_SQL + """
+APPROVAL_SUMMARY_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + """
 SELECT country, count(declined)::BIGINT AS total,
        count(*) FILTER (WHERE declined)::BIGINT AS declined,
        (count(declined) - count(*) FILTER (WHERE declined))::BIGINT AS approved
@@ -163,7 +163,7 @@ def monthly_sales_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select("country", *[F.col(str(m)).alias(f"m{m}") for m in range(1, 13)])
 
 
-MONTHLY_SALES_PIVOT_SQL = LOADED_TABLES_SQL + _USER_AGE_SQL + """
+MONTHLY_SALES_PIVOT_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + """
 SELECT country, """ + ", ".join(
     f"sum(amount) FILTER (WHERE month = {m})::DECIMAL(20,2) AS m{m}" for m in range(1, 13)) + """
 FROM payments_with_user
@@ -176,7 +176,7 @@ def age_amount_trend(spark: SparkSession, folder: str) -> DataFrame:
     return regression.line_fit(avg_amount_by_age(spark, folder), "age", "amount")
 
 
-AGE_AMOUNT_TREND_SQL = LOADED_TABLES_SQL + _USER_AGE_SQL + _AGE_MEANS_SQL + """
+AGE_AMOUNT_TREND_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + AGE_MEANS_STEP_SQL + """
 SELECT count(*)::BIGINT AS n, regr_slope(amount, age) AS slope,
        regr_intercept(amount, age) AS intercept
 FROM age_means
@@ -188,7 +188,7 @@ def age_amount_band(spark: SparkSession, folder: str) -> DataFrame:
     return regression.line_band(avg_amount_by_age(spark, folder), "age", "amount")
 
 
-AGE_AMOUNT_BAND_SQL = LOADED_TABLES_SQL + _USER_AGE_SQL + _AGE_MEANS_SQL + """,
+AGE_AMOUNT_BAND_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + AGE_MEANS_STEP_SQL + """,
 fit AS (
   SELECT count(*) AS n, regr_slope(amount, age) AS b, regr_intercept(amount, age) AS a,
          avg(age) AS xbar, regr_sxx(amount, age) AS sxx,
