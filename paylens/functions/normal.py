@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -60,6 +60,33 @@ def normal_quantile(p: Column) -> Column:
     return F.when((p > 0) & (p < 1), value)
 
 
+def with_normal_quantile(df: DataFrame, p: str, out: str) -> DataFrame:
+    """Add column ``out`` = Φ⁻¹(``p``), staged over three projections.
+
+    Written as one expression, every use of ``q`` and ``r`` would repeat their
+    sub-trees and the generated code would grow past what the JIT compiles;
+    staging keeps each projection small (Catalyst keeps a projection separate
+    when merging it would repeat non-trivial expressions).
+    """
+    q = F.col(p) - 0.5
+    staged = df.withColumns({
+        "_nq_q": q,
+        "_nq_r": F.sqrt(-F.log(F.least(F.col(p), 1 - F.col(p)))),
+    }).withColumns({
+        "_nq_rc": F.lit(0.180625) - F.col("_nq_q") * F.col("_nq_q"),
+        "_nq_rn": F.col("_nq_r") - F.when(F.col("_nq_r") <= 5.0, 1.6).otherwise(5.0),
+    })
+    rc, rn = F.col("_nq_rc"), F.col("_nq_rn")
+    central = F.col("_nq_q") * _poly(CENTRAL_NUM, rc) / _poly(CENTRAL_DEN, rc)
+    near = _poly(NEAR_NUM, rn) / _poly(NEAR_DEN, rn)
+    far = _poly(FAR_NUM, rn) / _poly(FAR_DEN, rn)
+    tail = F.when(F.col("_nq_r") <= 5.0, near).otherwise(far)
+    tail = F.when(F.col("_nq_q") < 0, -tail).otherwise(tail)
+    value = F.when(F.abs(F.col("_nq_q")) <= 0.425, central).otherwise(tail)
+    return staged.withColumn(out, F.when((F.col(p) > 0) & (F.col(p) < 1), value)).drop(
+        "_nq_q", "_nq_r", "_nq_rc", "_nq_rn")
+
+
 def normal_quantile_scalar(p: float) -> float:
     """The same AS 241 evaluation on a Python float."""
     def poly(coefs, x):

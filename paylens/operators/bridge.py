@@ -6,6 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def listed_products(rows: DataFrame, products: DataFrame, id_col: str = "id",
+                    keep: list[str] | None = None) -> DataFrame:
+    """``rows`` expanded to one row per distinct listed product that exists.
+
+    Output: ``id_col`` as ``transaction_id``, the ``keep`` columns and
+    ``product_id``.  Used directly on already-joined rows so a job that needs
+    both payment details and products reads the payments once.
+    """
+    extra = keep or []
+    items = (rows.filter(F.col("product_ids").isNotNull())
+             .select(F.col(id_col).alias("transaction_id"), *extra,
+                     F.explode(F.array_distinct(F.split(
+                         F.replace(F.col("product_ids"), F.lit(" "), F.lit("")), ",")))
+                     .alias("_item")))
+    ids = products.select(F.col("id").alias("product_id"),
+                          F.col("id").cast("string").alias("_item")).distinct()
+    return items.join(ids, "_item").drop("_item")
+
+
 def payment_products(payments: DataFrame, products: DataFrame) -> DataFrame:
     """``transaction_id, product_id`` for each distinct listed product that exists.
 
@@ -14,11 +33,4 @@ def payment_products(payments: DataFrame, products: DataFrame) -> DataFrame:
     membership test becomes an equi-join on the item text after ``explode``,
     instead of testing every payment against every product.
     """
-    items = (payments.filter(F.col("product_ids").isNotNull())
-             .select(F.col("id").alias("transaction_id"),
-                     F.explode(F.array_distinct(F.split(
-                         F.replace(F.col("product_ids"), F.lit(" "), F.lit("")), ",")))
-                     .alias("_item")))
-    ids = products.select(F.col("id").alias("product_id"),
-                          F.col("id").cast("string").alias("_item")).distinct()
-    return items.join(ids, "_item").select("transaction_id", "product_id")
+    return listed_products(payments, products).select("transaction_id", "product_id")

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.normal import normal_quantile, normal_upper_tail
+from paylens.functions.normal import normal_upper_tail, with_normal_quantile
 from paylens.operators.distribution import running_counts
 
 CHUNK = 1 << 16  # positions expanded per task-sized piece of a value's run
@@ -41,10 +41,6 @@ def _poly_up(coefs: tuple[float, ...], x: Column) -> Column:
     return acc
 
 
-def _m(i: Column, n: Column) -> Column:
-    return normal_quantile((i - 0.375) / (n + 0.25))
-
-
 def shapiro_wilk(long: DataFrame, by: str = "variable", value: str = "value",
                  alpha: float = 0.05, reliable_up_to: int = 5000) -> DataFrame:
     """``by, n, w, p_value, is_normal, p_reliable`` for each group of ``long``."""
@@ -62,8 +58,8 @@ def shapiro_wilk(long: DataFrame, by: str = "variable", value: str = "value",
     chunks = chunks.select(by, "n", "_v", start.alias("_s"), end.alias("_e")).repartition(
         by, "_s")
     pos = chunks.select(by, "n", "_v", F.explode(F.sequence("_s", "_e")).alias("_i"))
-    pos = pos.select(by, "n", "_v", "_i",
-                     _m(F.col("_i").cast("double"), F.col("n").cast("double")).alias("_m"))
+    pos = with_normal_quantile(
+        pos.withColumn("_p", (F.col("_i") - 0.375) / (F.col("n") + 0.25)), "_p", "_m")
     m = F.col("_m")
     sums = pos.groupBy(by).agg(F.sum(F.col("_v") * m).alias("_t"),
                                F.sum(m * m).alias("_S"),

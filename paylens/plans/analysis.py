@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from paylens.functions.columns import birth_date_of, completed_years
 from paylens.operators import regression
-from paylens.operators.bridge import payment_products
+from paylens.operators.bridge import listed_products
+from paylens.sources.catalog import materialize
 from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, approved,
                                   current_payments, loaded_products, loaded_users)
 
@@ -53,14 +54,14 @@ payments_with_user AS (
 USER_AGE_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + "SELECT * FROM user_age_years"
 
 
-def with_user(payments: DataFrame, users: DataFrame, as_of: _dt.date = DEFAULT_AS_OF
-              ) -> DataFrame:
+def with_user(payments: DataFrame, users: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
+              keep: list[str] | None = None) -> DataFrame:
     """Payments joined to their user: age, user country and the payment month."""
     people = users_with_age(users, as_of).select(F.col("id").alias("user_id"), "age",
                                                  "country")
     return payments.join(people, "user_id").select(
         F.col("id").alias("transaction_id"), "user_id", "amount", "declined",
-        F.month("timestamp").alias("month"), "age", "country")
+        F.month("timestamp").alias("month"), "age", "country", *(keep or []))
 
 
 def payments_with_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +74,13 @@ PAYMENTS_WITH_USER_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + "SELECT * FROM
 
 def line_items(spark: SparkSession, folder: str) -> DataFrame:
     """Approved payments with user data, one row per distinct product bought."""
-    payments = current_payments(spark, folder)
     products = loaded_products(spark, folder)
-    bridge = payment_products(payments, products)
-    pwu = approved(with_user(payments, loaded_users(spark, folder)))
+    pwu = approved(with_user(current_payments(spark, folder), loaded_users(spark, folder),
+                             keep=["product_ids"]))
+    items = listed_products(pwu, products, id_col="transaction_id",
+                            keep=["user_id", "amount", "age", "country"])
     prices = products.select(F.col("id").alias("product_id"), "price")
-    return (pwu.join(bridge, "transaction_id").join(prices, "product_id", "left")
+    return (items.join(prices, "product_id", "left")
             .select("transaction_id", "user_id", "amount", "age", "country", "product_id",
                     "price"))
 
@@ -95,7 +97,7 @@ line_items AS (
   WHERE w.declined = false)
 """
 
-PAYMENTLINE_ITEMS_STEP_SQL = (LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + USER_AGE_STEP_SQL
+PAYMENT_LINE_ITEMS_SQL = (LOADED_TABLES_SQL + PRODUCTS_AND_BRIDGE_SQL + USER_AGE_STEP_SQL
                           + LINE_ITEMS_STEP_SQL + "SELECT * FROM line_items")
 
 
@@ -176,6 +178,11 @@ def age_amount_trend(spark: SparkSession, folder: str) -> DataFrame:
     return regression.line_fit(avg_amount_by_age(spark, folder), "age", "amount")
 
 
+def age_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-age means, written once for jobs that pass over them several times."""
+    return materialize(avg_amount_by_age(spark, folder))
+
+
 AGE_AMOUNT_TREND_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + AGE_MEANS_STEP_SQL + """
 SELECT count(*)::BIGINT AS n, regr_slope(amount, age) AS slope,
        regr_intercept(amount, age) AS intercept
@@ -185,7 +192,7 @@ FROM age_means
 
 def age_amount_band(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted age trend with a 95% robust band on 100 evenly spaced ages."""
-    return regression.line_band(avg_amount_by_age(spark, folder), "age", "amount")
+    return regression.line_band(age_points(spark, folder), "age", "amount")
 
 
 AGE_AMOUNT_BAND_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + AGE_MEANS_STEP_SQL + """,

@@ -19,7 +19,7 @@ from paylens.plans.analysis import (AGE_MEANS_STEP_SQL, LINE_ITEMS_STEP_SQL,
                                     USER_AGE_STEP_SQL)
 from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, approved,
                                   current_payments)
-from paylens.sources.catalog import checkpoint_folder
+from paylens.sources.catalog import materialize
 
 VARIABLES = ["age", "amount", "price"]
 
@@ -98,7 +98,8 @@ def _approved_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_box_stats_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of approved amounts per user country."""
-    return distribution.box_stats(_approved_amounts(spark, folder), "amount", ["country"])
+    amounts = materialize(_approved_amounts(spark, folder))
+    return distribution.box_stats(amounts, "amount", ["country"])
 
 
 _AMOUNTS_STEP_SQL = """,
@@ -160,9 +161,8 @@ def _line_values(spark: SparkSession, folder: str) -> DataFrame:
     (ranks, joins back, diagonals); checkpointing them to the shared
     checkpoint folder avoids re-running version resolution and the joins.
     """
-    checkpoint_folder(spark)
-    return analysis.line_items(spark, folder).select(
-        *[F.col(c).cast("double").alias(c) for c in VARIABLES]).checkpoint(eager=True)
+    return materialize(analysis.line_items(spark, folder).select(
+        *[F.col(c).cast("double").alias(c) for c in VARIABLES]))
 
 
 def pearson_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,11 +279,11 @@ def pair_grid(spark: SparkSession, folder: str, points: int = 200, cut: float =
     ``points`` x values reaching ``cut`` bandwidths past the data, scaled by the
     class's share of rows so the curves add up to the overall density.
     """
-    pwu = (analysis.payments_with_user(spark, folder)
-           .filter(F.col("declined").isNotNull())
-           .select(F.col("declined").cast("string").alias("hue"),
-                   F.col("age").cast("double").alias("age"),
-                   F.col("amount").cast("double").alias("amount")))
+    pwu = materialize(analysis.payments_with_user(spark, folder)
+                      .filter(F.col("declined").isNotNull())
+                      .select(F.col("declined").cast("string").alias("hue"),
+                              F.col("age").cast("double").alias("age"),
+                              F.col("amount").cast("double").alias("amount")))
     pts = pwu.filter(F.col("age").isNotNull() & F.col("amount").isNotNull())
     scatter = pts.select(F.explode(F.array(
         F.struct(F.lit("age").alias("var_x"), F.lit("amount").alias("var_y"), "hue",
@@ -314,8 +314,8 @@ def joint_summary(spark: SparkSession, folder: str, points: int = 100) -> DataFr
     Sturges counts; ``value`` is the count, ``lo``/``hi`` the edges) and
     ``kde_x``/``kde_y`` (Gaussian KDE on 200 points within the data range).
     """
-    pairs = analysis.basket_price(spark, folder).select(
-        F.col("price").alias("x"), F.col("amount").cast("double").alias("y"))
+    pairs = materialize(analysis.basket_price(spark, folder).select(
+        F.col("price").alias("x"), F.col("amount").cast("double").alias("y")))
     fit = regression.line_band(pairs, "x", "y", points).select(
         F.lit("fit").alias("panel"), "i", "x", F.col("fit").alias("value"), "lo", "hi")
     panels = [fit]
@@ -352,8 +352,8 @@ def bootstrap_trend_band(spark: SparkSession, folder: str, replicates: int = 100
     band is the central ``level`` percentile interval at each age.  The result
     is reproducible for a given seed.
     """
-    pts = analysis.avg_amount_by_age(spark, folder).select(
-        F.col("age").cast("double").alias("_x"), F.col("amount").alias("_y"))
+    pts = materialize(analysis.avg_amount_by_age(spark, folder).select(
+        F.col("age").cast("double").alias("_x"), F.col("amount").alias("_y")))
     reps = spark.range(replicates).withColumnRenamed("id", "_b")
     u = (F.abs(F.xxhash64(F.lit(seed), F.col("_b"), F.col("_x"))) % (1 << 53)) / float(1 << 53)
     weighted = pts.crossJoin(reps).withColumn("_w", _poisson1(u)).filter(F.col("_w") > 0)

@@ -92,3 +92,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="paylens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an expensive intermediate that a job reads several times: later
+    reads skip its lineage, and losing an executor does not recompute it.
+    """
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
