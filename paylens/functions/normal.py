@@ -9,13 +9,19 @@ few aggregated rows, so it is an Arrow-batched pandas UDF around ``math.erfc``.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's code with its pandas UDFs, so Python workers need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # AS 241 coefficients, highest power first: central region |q| <= 0.425.
 CENTRAL_NUM = (2509.0809287301226727, 33430.575583588128105, 67265.770927008700853,
                45921.953931549871457, 13731.693765509461125, 1971.5909503065514427,

@@ -7,13 +7,19 @@ passes; only one row per group is ever formed.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's code with its pandas UDFs, so Python workers need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Z_975 = 1.959964  # two-sided 95% normal quantile
 
 
