@@ -207,31 +207,38 @@ FROM (SELECT rank() OVER (ORDER BY {a}) + (count(*) OVER (PARTITION BY {a}) - 1)
       FROM lv WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"""))
 
 
-def _long_values(spark: SparkSession, folder: str) -> DataFrame:
-    lv = _line_values(spark, folder)
+def _long_values(lv: DataFrame) -> DataFrame:
     return lv.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("variable"), F.col(c).alias("value")) for c in VARIABLES
     ])).alias("v")).select("v.*")
 
 
-def normality_tests(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
-    """Shapiro–Wilk test of age, amount and price over every approved line item."""
-    names = spark.createDataFrame([(v,) for v in VARIABLES], "variable string")
-    tested = shapiro_wilk(_long_values(spark, folder), "variable", "value", alpha)
+def _normality(lv: DataFrame, alpha: float) -> DataFrame:
+    names = lv.sparkSession.createDataFrame([(v,) for v in VARIABLES], "variable string")
+    tested = shapiro_wilk(_long_values(lv), "variable", "value", alpha)
     return names.join(tested, "variable", "left").select(
         "variable", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "w", "p_value",
         "is_normal", F.coalesce(F.col("p_reliable"), F.lit(True)).alias("p_reliable"))
 
 
+def normality_tests(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
+    """Shapiro–Wilk test of age, amount and price over every approved line item."""
+    return _normality(_line_values(spark, folder), alpha)
+
+
 def auto_correlation(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
     """Pearson matrix when all three variables pass the normality test, else Spearman.
 
-    Only the three test rows reach the driver, to choose which matrix to build.
+    The line items are written once for both steps; only the three test rows
+    reach the driver, to choose which matrix to build.
     """
-    flags = [r["is_normal"] for r in normality_tests(spark, folder, alpha).collect()]
+    lv = _line_values(spark, folder)
+    flags = [r["is_normal"] for r in _normality(lv, alpha).collect()]
     if flags and all(f is True for f in flags):
-        return pearson_matrix(spark, folder).select(F.lit("pearson").alias("method"), "*")
-    return spearman_matrix(spark, folder).select(F.lit("spearman").alias("method"), "*")
+        return correlation.pearson_matrix(lv, VARIABLES).select(
+            F.lit("pearson").alias("method"), "*")
+    return correlation.spearman_matrix(lv, VARIABLES).select(
+        F.lit("spearman").alias("method"), "*")
 
 
 def approx_amount_quantiles_by_country(spark: SparkSession, folder: str,

@@ -102,3 +102,57 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Declared schemas of the star tables, in DDL form.
+STAR_TABLE_DDL = {
+    "company": "company_id STRING, company_name STRING, phone STRING, email STRING, "
+               "country STRING, website STRING",
+    "user": "id BIGINT, name STRING, surname STRING, phone STRING, email STRING, "
+            "birth_date STRING, country STRING, city STRING, postal_code STRING, address STRING",
+    "credit_card": "id STRING, user_id BIGINT, iban STRING, pan STRING, pin INT, cvv INT, "
+                   "track1 STRING, track2 STRING, expiring_date STRING",
+    "transaction": "id STRING, credit_card_id STRING, company_id STRING, user_id BIGINT, "
+                   "lat DECIMAL(12,10), longitude DECIMAL(13,10), timestamp TIMESTAMP_NTZ, "
+                   "amount DECIMAL(10,2), declined BOOLEAN, product_ids STRING",
+    "product": "id BIGINT, product_name STRING, price DECIMAL(10,2), colour STRING, "
+               "weight DECIMAL(6,2), warehouse_id STRING, currency STRING",
+    "transaction_product": "transaction_id STRING, product_id BIGINT",
+    "credit_card_status": "credit_card_id STRING, card_status STRING",
+    "credit_card_status_history": "id BIGINT, credit_card_id STRING, card_status STRING, "
+                                  "created_at TIMESTAMP_NTZ",
+}
+
+
+def create_tables(spark: SparkSession, database: str = "sales",
+                  ddl: dict[str, str] | None = None, root: str | None = None) -> DataFrame:
+    """Create the database and any missing table; ``table_name, column_name, data_type``.
+
+    Existing tables are left as they are.  Only the catalog's column list is
+    read back, one row per column.
+    """
+    location = ensure_database(spark, database, root)
+    specs = ddl or STAR_TABLE_DDL
+    for table, cols in specs.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({cols}) "
+                  f"USING parquet LOCATION '{location}/{table}'")
+    rows = [(t, c.name, c.dataType) for t in specs
+            for c in spark.catalog.listColumns(t, database)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
+
+
+def insert_select(df: DataFrame, database: str, table: str,
+                  defaults: dict[str, object] | None = None) -> DataFrame:
+    """Append ``df`` to an existing table; columns it lacks take ``defaults`` or NULL.
+
+    Columns are matched by name and cast to the table's types.
+    """
+    spark = df.sparkSession
+    name = qualified(database, table)
+    target = spark.table(name).schema
+    given = set(df.columns)
+    fill = defaults or {}
+    cols = [(F.col(f.name) if f.name in given else F.lit(fill.get(f.name)))
+            .cast(f.dataType).alias(f.name) for f in target.fields]
+    df.select(*cols).write.insertInto(name)
+    return spark.table(name)
