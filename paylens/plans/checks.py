@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.operators import quality
 from paylens.operators.loading import union_all
@@ -82,3 +83,22 @@ FROM {t} WHERE length({c}) > {n} GROUP BY 2"""
     + ["""SELECT 'card_status_log', id::VARCHAR, 'card_status', 'enum', count(*)::BIGINT
 FROM card_status_log WHERE card_status IS NULL OR card_status NOT IN ('Active', 'Inactive')
 GROUP BY 2"""])
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each load step would quarantine, per table and reason, without writing.
+
+    A quick health view of a raw delivery before running the loads: repeated
+    or conflicting versions of payments, users and products, unknown
+    references, unreadable prices.
+    """
+    from paylens.operators import loading
+    from paylens.plans import inputs
+
+    _, payments = inputs.payments_with_quarantine(spark, folder)
+    _, users = loading.resolve_users(read_raw(spark, folder, "users"))
+    _, products = loading.resolve_products(read_raw(spark, folder, "products"))
+    return (union_all([payments, users, products])
+            .withColumn("reason", F.explode(F.split("reason", "; ")))
+            .groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
+

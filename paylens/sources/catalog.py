@@ -137,7 +137,7 @@ def create_tables(spark: SparkSession, database: str = "sales",
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({cols}) "
                   f"USING parquet LOCATION '{location}/{table}'")
     rows = [(t, c.name, c.dataType) for t in specs
-            for c in spark.catalog.listColumns(t, database)]
+            for c in spark.catalog.listColumns(qualified(database, t))]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
 
