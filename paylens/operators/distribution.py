@@ -109,7 +109,7 @@ def ranked_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     vc = value_counts(df, value, keys)
     cum = running_counts(vc, keys)
     n = cum.groupBy(*keys).agg(F.sum("_c").cast("long").alias("n"))
-    j = cum.join(n, keys) if keys else cum.crossJoin(n)
+    j = cum.join(n, keys) if keys else cum.crossJoin(F.broadcast(n))
     aggs = []
     for name, p in probs.items():
         h = (F.col("n") - 1) * F.lit(p)

@@ -332,7 +332,7 @@ def joint_summary(spark: SparkSession, folder: str, points: int = 100) -> DataFr
         fd = distribution.fd_bin_rule(summary)
         sturges = summary.select(
             (F.ceil(F.log2(F.col("n"))) + 1).cast("int").alias("_sturges"))
-        bins = fd.crossJoin(sturges).select(
+        bins = fd.crossJoin(F.broadcast(sturges)).select(
             F.greatest(F.coalesce("bins", F.lit(1)), F.col("_sturges")).alias("bins"))
         hist = distribution.histogram_of(col, axis, bins).select(
             F.lit(f"hist_{axis}").alias("panel"), F.col("bin").alias("i"),

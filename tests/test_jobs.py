@@ -157,3 +157,18 @@ def test_chart_data_jobs(spark, data_dir):
 
 def test_checkpoint_folder_comes_from_the_session(spark):
     assert catalog.checkpoint_folder(spark)
+
+
+def test_quarantine_summary_matches_load_rejections(spark, data_dir):
+    from paylens.plans import checks
+
+    path = f"{data_dir}/odd"
+    summary = checks.quarantine_summary(spark, path).collect()
+    assert all(r.n_rows > 0 for r in summary)
+    loaded = {r.table_name: r.rows_rejected
+              for r in star.load_star_schema(spark, path, "t_qsum").collect()}
+    per_table = {}
+    for r in summary:
+        per_table[r.table_name] = per_table.get(r.table_name, 0) + r.n_rows
+    assert per_table["user"] == loaded["user"] and per_table["product"] == loaded["product"]
+    assert per_table["transaction"] >= loaded["transaction"]
