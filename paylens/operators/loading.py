@@ -49,12 +49,15 @@ def _row(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def latest_payment_versions(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def latest_payment_versions(payments: DataFrame, with_time: bool = False
+                            ) -> tuple[DataFrame, DataFrame]:
     """Keep each payment id's row with the latest ``received_at``.
 
     Exact repeats collapse.  When different rows share the latest
     ``received_at`` the id is ambiguous: all of those rows go to quarantine.
-    Returns ``(kept rows without received_at, quarantine)``.
+    Returns ``(kept rows without received_at, quarantine)``; with
+    ``with_time`` the kept rows also carry ``_latest``, their received time
+    in microseconds.
     """
     body = [c for c in PAYMENT_COLUMNS if c != "id"]
     t = micros_since_epoch("received_at")
@@ -63,7 +66,9 @@ def latest_payment_versions(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min(F.struct((-t).alias("t"), _row(body).alias("row"))).alias("lo"),
     )
     settled = F.col("hi.row").eqNullSafe(F.col("lo.row"))
-    kept = per_id.filter(settled).select("id", "hi.row.*")
+    kept = per_id.filter(settled).select("id", "hi.row.*", F.col("hi.t").alias("_latest"))
+    if not with_time:
+        kept = kept.drop("_latest")
     conflicts = per_id.filter(~settled).select("id", F.col("hi.t").alias("_latest"))
     rejected = (
         payments.join(conflicts, "id")
@@ -75,41 +80,64 @@ def latest_payment_versions(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def check_payment_references(payments: DataFrame, card_ids: DataFrame,
-                             company_ids: DataFrame, user_ids: DataFrame
-                             ) -> tuple[DataFrame, DataFrame]:
+                             company_ids: DataFrame, user_ids: DataFrame,
+                             keep_bad: bool = False) -> tuple[DataFrame, DataFrame]:
     """Reject payments whose non-null card, company or user id is unknown.
 
-    ``*_ids`` are one-column frames of distinct known ids.  Each check is a left
-    join against distinct keys (no row multiplication); adaptive execution
-    broadcasts a side that turns out small and splits a skewed company.
+    ``*_ids`` are one-column frames of distinct known ids; each check is a
+    left join against them (no row multiplication), and a NULL reference is
+    allowed.  Returns ``(kept, quarantine)``, or with ``keep_bad`` the failing
+    rows with a ``_reason`` column in place of the quarantine records.
     """
-    flagged = (
-        payments
-        .join(card_ids.select(F.col(card_ids.columns[0]).alias("credit_card_id"),
-                              F.lit(True).alias("_card")), "credit_card_id", "left")
-        .join(company_ids.select(F.col(company_ids.columns[0]).alias("company_id"),
-                                 F.lit(True).alias("_company")), "company_id", "left")
-        .join(user_ids.select(F.col(user_ids.columns[0]).alias("user_id"),
-                              F.lit(True).alias("_user")), "user_id", "left")
-    )
-    bad_card = F.col("credit_card_id").isNotNull() & F.col("_card").isNull()
-    bad_company = F.col("company_id").isNotNull() & F.col("_company").isNull()
-    bad_user = F.col("user_id").isNotNull() & F.col("_user").isNull()
-    reason = F.concat_ws(
-        "; ",
-        F.when(bad_card, F.lit("unknown credit_card_id")),
-        F.when(bad_company, F.lit("unknown company_id")),
-        F.when(bad_user, F.lit("unknown user_id")),
-    )
-    bad = bad_card | bad_company | bad_user
-    kept = flagged.filter(~bad).select(*payments.columns)
-    rejected = quarantine_rows(
-        flagged.filter(bad).withColumn("_reason", reason).select(*payments.columns, "_reason"),
-        "transaction", "id", F.col("_reason"),
-    )
+    flagged = payments
+    reasons = []
+    for column, known in (("credit_card_id", card_ids), ("company_id", company_ids),
+                          ("user_id", user_ids)):
+        flag = f"_{column}_known"
+        flagged = flagged.join(known.select(F.col(known.columns[0]).alias(column),
+                                            F.lit(True).alias(flag)), column, "left")
+        reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(),
+                              F.lit(f"unknown {column}")))
+    reason = F.concat_ws("; ", *reasons)
+    flagged = flagged.withColumn("_reason", reason)
+    kept = flagged.filter(F.col("_reason") == "").select(*payments.columns)
+    bad = flagged.filter(F.col("_reason") != "").select(*payments.columns, "_reason")
+    if keep_bad:
+        return bad, kept
+    rejected = quarantine_rows(bad, "transaction", "id", F.col("_reason"))
     return kept, rejected.select("table_name", "row_key", "reason", "row_json")
 
 
+def current_payments_of(raw: DataFrame, card_ids: DataFrame, company_ids: DataFrame,
+                        user_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Version resolution plus reference checks, reading whole rows once.
+
+    References are checked on narrow ``(id, received_at, reference)``
+    projections of the raw rows, keyed by version.  For a settled id every raw
+    row at its latest ``received_at`` is the same row, so the kept version
+    fails exactly when a raw row at ``(id, latest time)`` fails.  The wide rows
+    are resolved once (one shuffle by id) and the few failing versions removed
+    with an anti join that adaptive execution broadcasts when small; a large
+    dimension only ever meets two-column projections.
+    """
+    latest, conflicts = latest_payment_versions(raw, with_time=True)
+    refs = raw.select("id", micros_since_epoch("received_at").alias("_latest"),
+                      "credit_card_id", "company_id", "user_id")
+    bad, _ = check_payment_references(refs, card_ids, company_ids, user_ids, keep_bad=True)
+    # Failing versions per id, joined on id alone: the resolved rows are
+    # already partitioned by id, so only this small side moves.
+    bad = (bad.groupBy("id", "_latest").agg(F.first("_reason").alias("_reason"))
+           .groupBy("id").agg(F.map_from_entries(F.collect_list(
+               F.struct("_latest", "_reason"))).alias("_bad")))
+    checked = latest.join(bad, "id", "left").withColumn(
+        "_reason", F.element_at(F.col("_bad"), F.col("_latest")))
+    kept = checked.filter(F.col("_reason").isNull()).drop("_latest", "_bad", "_reason")
+    orphans = quarantine_rows(checked.filter(F.col("_reason").isNotNull())
+                              .drop("_latest", "_bad"), "transaction", "id", F.col("_reason"))
+    return kept, conflicts.unionByName(
+        orphans.select("table_name", "row_key", "reason", "row_json"))
+
+
 def load_companies_rows(companies: DataFrame) -> DataFrame:
     """Companies as given, with the country text tidied so a country groups once."""
     return companies.select(*[tidy_country(c).alias(c) if c == "country" else F.col(c)

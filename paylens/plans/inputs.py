@@ -37,14 +37,12 @@ def loaded_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def payments_with_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Current payments and every payment row rejected on the way."""
-    latest, conflicts = loading.latest_payment_versions(read_raw(spark, folder, "payments"))
-    kept, orphans = loading.check_payment_references(
-        latest,
+    return loading.current_payments_of(
+        read_raw(spark, folder, "payments"),
         loaded_cards(spark, folder).select("id"),
         loaded_companies(spark, folder).select("company_id"),
         loaded_users(spark, folder).select("id"),
     )
-    return kept, conflicts.unionByName(orphans)
 
 
 def current_payments(spark: SparkSession, folder: str) -> DataFrame:

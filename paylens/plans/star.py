@@ -65,9 +65,9 @@ def load_products(spark: SparkSession, folder: str, database: str = DATABASE) ->
 def _load_transactions(spark: SparkSession, folder: str, database: str,
                        card_ids: DataFrame, company_ids: DataFrame, user_ids: DataFrame
                        ) -> tuple[DataFrame, DataFrame]:
-    latest, conflicts = loading.latest_payment_versions(read_raw(spark, folder, "payments"))
-    kept, orphans = loading.check_payment_references(latest, card_ids, company_ids, user_ids)
-    rejected = _quarantine(conflicts.unionByName(orphans), "transaction", database)
+    kept, rejected = loading.current_payments_of(read_raw(spark, folder, "payments"),
+                                                 card_ids, company_ids, user_ids)
+    rejected = _quarantine(rejected, "transaction", database)
     return _write(kept, "transaction", database), rejected
 
 
