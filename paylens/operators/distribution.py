@@ -3,8 +3,8 @@
 Everything starts from a value-count table ``(group…, value, count)``: a value
 repeated a billion times is one row, so skewed data costs nothing extra.
 Running counts over the sorted values are split into value buckets whose split
-points come from ``approxQuantile``; the split points only balance the work,
-the result is exact whatever they are.
+points are per-group approximate quantiles; split points only balance the
+work, the result is exact whatever they are.
 """
 
 from __future__ import annotations
@@ -27,20 +27,21 @@ def value_counts(df: DataFrame, value: str, by: list[str] | None = None) -> Data
             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
 
 
-def _bucket_of(col: Column, splits: list[float]) -> Column:
-    if not splits:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(s)) for s in splits])
-    return F.size(F.filter(arr, lambda s: s <= col))
+def value_buckets(vc: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
+    """``vc`` with ``_bucket``: an order-preserving bucket of ``value`` within each group.
 
-
-def value_buckets(vc: DataFrame, value: str, buckets: int) -> Column:
-    """An order-preserving bucket number for ``value`` with roughly even counts."""
+    Split points are approximate per-group quantiles of the distinct values,
+    computed inside the plan (one small row of splits per group), so every
+    group is cut into buckets of similar size however its values are spread.
+    """
     if buckets <= 1:
-        return F.lit(0)
+        return vc.withColumn("_bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(vc.approxQuantile(value, probs, 0.001)))
-    return _bucket_of(F.col(value), splits)
+    splits = vc.groupBy(*by).agg(
+        F.array_distinct(F.percentile_approx(value, probs, 1000)).alias("_splits"))
+    joined = vc.join(splits, by) if by else vc.crossJoin(F.broadcast(splits))
+    bucket = F.size(F.filter("_splits", lambda sp: sp <= F.col(value)))
+    return joined.withColumn("_bucket", bucket).drop("_splits")
 
 
 def running_counts(vc: DataFrame, by: list[str], value: str = "_v", count: str = "_c",
@@ -49,17 +50,17 @@ def running_counts(vc: DataFrame, by: list[str], value: str = "_v", count: str =
 
     Per-bucket totals are offset with a window over the small bucket table; the
     rows themselves are summed within ``(group, bucket)`` windows only.  The
-    value-count table is checkpointed first, so sampling split points does not
-    recompute whatever produced it.  An order-preserving ``bucket`` expression
-    (such as a text prefix) can be given instead of sampled split points.
+    value-count table is checkpointed first, so computing split points does
+    not recompute whatever produced it.  An order-preserving ``bucket``
+    expression (such as a text prefix) can be given instead.
     """
     spark = vc.sparkSession
     if bucket is None:
         nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         checkpoint_folder(spark)
-        vc = vc.checkpoint(eager=True)
-        bucket = value_buckets(vc, value, nb)
-    b = vc.withColumn("_bucket", bucket)
+        b = value_buckets(vc.checkpoint(eager=True), by, value, nb)
+    else:
+        b = vc.withColumn("_bucket", bucket)
     totals = b.groupBy(*by, "_bucket").agg(F.sum(count).alias("_bsum"))
     over_buckets = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

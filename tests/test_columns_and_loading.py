@@ -1,4 +1,7 @@
-"""Scalar helpers and the row rules of the loads, on small hand-made rows."""
+"""Scalar helpers and the row rules of the loads, on small hand-made rows.
+
+Every payment, user, card and product row built here is made up for the tests.
+"""
 
 import datetime as dt
 import decimal

@@ -172,3 +172,14 @@ def test_quarantine_summary_matches_load_rejections(spark, data_dir):
         per_table[r.table_name] = per_table.get(r.table_name, 0) + r.n_rows
     assert per_table["user"] == loaded["user"] and per_table["product"] == loaded["product"]
     assert per_table["transaction"] >= loaded["transaction"]
+
+
+def test_auto_correlation_picks_spearman_when_not_normal(spark, data_dir):
+    path = f"{data_dir}/odd"
+    flags = [r.is_normal for r in statistics.normality_tests(spark, path).collect()]
+    got = statistics.auto_correlation(spark, path).collect()
+    assert len(got) == 9
+    if not all(f is True for f in flags):
+        assert {r.method for r in got} == {"spearman"}
+        want = {(r.var_x, r.var_y): r.r for r in statistics.spearman_matrix(spark, path).collect()}
+        assert {(r.var_x, r.var_y): r.r for r in got} == want

@@ -1,4 +1,7 @@
-"""Statistics operators against the worked examples and plain-Python statements."""
+"""Statistics operators against the worked examples and plain-Python statements.
+
+Samples built here are made up (or drawn from seeded generators) for the tests.
+"""
 
 import math
 import random

@@ -1,4 +1,7 @@
-"""Text, dictionary, nested-data and measurement operators."""
+"""Text, dictionary, nested-data and measurement operators.
+
+Documents, dictionaries and readings built here are made up for the tests.
+"""
 
 import collections
 import json
