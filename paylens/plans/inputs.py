@@ -12,31 +12,64 @@ the raw tables; the query SQL constants elsewhere continue it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import loading
+from paylens.sources.catalog import qualified
 from paylens.sources.raw import read_raw
 
 
-def loaded_companies(spark: SparkSession, folder: str) -> DataFrame:
+@dataclass(frozen=True)
+class StarTables:
+    """Loaded star tables of a catalog database, usable wherever a raw folder is.
+
+    ``load_star_schema`` resolves versions and checks references once; passing
+    ``StarTables("sales")`` instead of the raw folder lets every report and
+    analysis job read the stored results instead of repeating that work.
+    """
+
+    database: str = "sales"
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.table(qualified(self.database, name))
+
+
+Source = str | StarTables
+
+
+def loaded_companies(spark: SparkSession, folder: Source) -> DataFrame:
+    if isinstance(folder, StarTables):
+        return folder.table(spark, "company")
     return loading.load_companies_rows(read_raw(spark, folder, "companies"))
 
 
-def loaded_users(spark: SparkSession, folder: str) -> DataFrame:
+def loaded_users(spark: SparkSession, folder: Source) -> DataFrame:
+    if isinstance(folder, StarTables):
+        return folder.table(spark, "user")
     return loading.resolve_users(read_raw(spark, folder, "users"))[0]
 
 
-def loaded_cards(spark: SparkSession, folder: str) -> DataFrame:
+def loaded_cards(spark: SparkSession, folder: Source) -> DataFrame:
+    if isinstance(folder, StarTables):
+        return folder.table(spark, "credit_card")
     return loading.load_cards_rows(read_raw(spark, folder, "credit_cards"))
 
 
-def loaded_products(spark: SparkSession, folder: str) -> DataFrame:
+def loaded_products(spark: SparkSession, folder: Source) -> DataFrame:
+    if isinstance(folder, StarTables):
+        return folder.table(spark, "product")
     return loading.resolve_products(read_raw(spark, folder, "products"))[0]
 
 
-def payments_with_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def payments_with_quarantine(spark: SparkSession, folder: Source
+                             ) -> tuple[DataFrame, DataFrame]:
     """Current payments and every payment row rejected on the way."""
+    if isinstance(folder, StarTables):
+        return (folder.table(spark, "transaction"),
+                spark.table(qualified(f"{folder.database}_quarantine", "transaction")))
     return loading.current_payments_of(
         read_raw(spark, folder, "payments"),
         loaded_cards(spark, folder).select("id"),
@@ -45,7 +78,7 @@ def payments_with_quarantine(spark: SparkSession, folder: str) -> tuple[DataFram
     )
 
 
-def current_payments(spark: SparkSession, folder: str) -> DataFrame:
+def current_payments(spark: SparkSession, folder: Source) -> DataFrame:
     return payments_with_quarantine(spark, folder)[0]
 
 

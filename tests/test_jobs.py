@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duck_rows
+from compare import assert_same, duck_rows, normalise
 from paylens.plans import analysis, inputs, star, statistics
 from paylens.sources import catalog
 from paylens.streaming import jobs as stream_jobs
@@ -183,3 +183,18 @@ def test_auto_correlation_picks_spearman_when_not_normal(spark, data_dir):
         assert {r.method for r in got} == {"spearman"}
         want = {(r.var_x, r.var_y): r.r for r in statistics.spearman_matrix(spark, path).collect()}
         assert {(r.var_x, r.var_y): r.r for r in got} == want
+
+
+def test_reports_read_loaded_tables(spark, data_dir):
+    from paylens.plans import reports
+    from paylens.plans.inputs import StarTables
+
+    path = f"{data_dir}/odd"
+    star.load_star_schema(spark, path, "t_loaded")
+    loaded = StarTables("t_loaded")
+    for job in (reports.avg_sales_by_country, reports.heavy_user_profiles,
+                reports.product_sales_named, analysis.monthly_sales_pivot,
+                statistics.amount_box_stats_by_country):
+        a = normalise(job(spark, path).collect())
+        b = normalise(job(spark, loaded).collect())
+        assert a == b, job.__name__
