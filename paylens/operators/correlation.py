@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from paylens.operators.distribution import running_counts
 
 
+def _corr(x: Column, y: Column) -> Column:
+    """Sample correlation that is NULL, not an error, when a column is constant."""
+    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+
+
 def _safe_corr(x: Column, y: Column) -> list[Column]:
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    return [F.count(F.when(both, 1)), F.var_samp(xs), F.var_samp(ys), F.corr(xs, ys)]
+    return [F.count(F.when(both, 1)), F.var_samp(xs), F.var_samp(ys), _corr(xs, ys)]
 
 
 def _defined(n: Column, vx: Column, vy: Column, r: Column) -> Column:
@@ -79,7 +84,7 @@ def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                                                    F.col("rank").alias("ry"))
     by_pair = (stacked.join(rx, ["pair", "x"]).join(ry, ["pair", "y"]).groupBy("pair")
                .agg(F.count(F.lit(1)).alias("n"), F.var_samp("rx").alias("vx"),
-                    F.var_samp("ry").alias("vy"), F.corr("rx", "ry").alias("r")))
+                    F.var_samp("ry").alias("vy"), _corr(F.col("rx"), F.col("ry")).alias("r")))
     r = _defined(F.col("n"), F.col("vx"), F.col("vy"), F.col("r"))
     names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
     off = by_pair.select(names[F.col("pair")].alias("names"), r.alias("r"))

@@ -171,3 +171,24 @@ def test_line_band_brute_force(spark):
                                                           / sxx) ** 2 for p in pts))
         assert band[i].fit == pytest.approx(a + b * x0)
         assert band[i].hi - band[i].fit == pytest.approx(1.959964 * se)
+
+
+def test_correlation_constant_and_empty_columns(spark):
+    rows = [(1.0, 5.0, None), (2.0, 5.0, None), (3.0, 5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    for matrix in (correlation.pearson_matrix, correlation.spearman_matrix):
+        got = {(r.var_x, r.var_y): r.r for r in matrix(df, ["a", "b", "c"]).collect()}
+        assert len(got) == 9
+        assert got[("a", "a")] == 1.0
+        assert got[("b", "b")] is None and got[("a", "b")] is None
+        assert got[("c", "c")] is None and got[("a", "c")] is None
+
+
+def test_regression_tiny_groups(spark):
+    xy = spark.createDataFrame([("one", 1.0, 2.0), ("two", 1.0, 2.0), ("two", 2.0, 4.0),
+                                ("line", 1.0, 1.0), ("line", 2.0, 2.0), ("line", 3.0, 3.0)],
+                               "g string, x double, y double")
+    got = {r.g: r for r in regression.grouped_regression(xy, "x", "y", ["g"]).collect()}
+    assert got["one"].slope is None and got["one"].p_value is None
+    assert got["two"].slope == pytest.approx(2.0) and got["two"].std_err is None
+    assert got["line"].r == pytest.approx(1.0) and got["line"].p_value == 0.0
