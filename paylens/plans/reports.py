@@ -467,3 +467,54 @@ ACTIVE_CARD_COUNT_SQL = """
 SELECT count(*) FILTER (WHERE card_status = 'Active')::BIGINT AS active_cards_count
 FROM card_status_log
 """
+
+
+def monthly_company_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved revenue and payment count per company and calendar month (years apart)."""
+    pays = (approved(current_payments(spark, folder))
+            .filter(F.col("company_id").isNotNull() & F.col("timestamp").isNotNull()))
+    return (pays.groupBy("company_id", F.trunc("timestamp", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("total_sales")))
+
+
+MONTHLY_COMPANY_SALES_SQL = LOADED_TABLES_SQL + """
+SELECT company_id, date_trunc('month', "timestamp")::DATE AS month,
+       count(*)::BIGINT AS n_payments, sum(amount)::DECIMAL(20,2) AS total_sales
+FROM approved_payments WHERE company_id IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def card_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards whose status differs between their two latest history rows.
+
+    Each card keeps only its two newest rows (ties: larger id), which Spark
+    cuts per card before the shuffle.
+    """
+    history = read_raw(spark, folder, "card_status_log")
+    newest = Window.partitionBy("credit_card_id").orderBy(F.col("created_at").desc(),
+                                                          F.col("id").desc())
+    two = history.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= 2)
+    pair = two.groupBy("credit_card_id").agg(
+        F.max(F.when(F.col("_n") == 2, F.col("card_status"))).alias("previous_status"),
+        F.max(F.when(F.col("_n") == 2, F.col("created_at"))).alias("previous_at"),
+        F.max(F.when(F.col("_n") == 1, F.col("card_status"))).alias("current_status"),
+        F.max(F.when(F.col("_n") == 1, F.col("created_at"))).alias("current_at"))
+    return pair.filter(F.col("previous_status").isNotNull()
+                       & (F.col("previous_status") != F.col("current_status")))
+
+
+CARD_STATUS_CHANGES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY credit_card_id
+                               ORDER BY created_at DESC, id DESC) AS n
+  FROM card_status_log),
+pair AS (
+  SELECT credit_card_id,
+         max(card_status) FILTER (WHERE n = 2) AS previous_status,
+         max(created_at) FILTER (WHERE n = 2) AS previous_at,
+         max(card_status) FILTER (WHERE n = 1) AS current_status,
+         max(created_at) FILTER (WHERE n = 1) AS current_at
+  FROM ranked WHERE n <= 2 GROUP BY credit_card_id)
+SELECT * FROM pair WHERE previous_status IS NOT NULL AND previous_status <> current_status
+"""
