@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from paylens.operators import correlation, distribution, regression
 from paylens.operators.normality import shapiro_wilk
 from paylens.plans import analysis
-from paylens.plans.analysis import (AGE_MEANS_STEP_SQL, LINE_ITEMS_STEP_SQL,
-                                    USER_AGE_STEP_SQL)
+from paylens.plans.analysis import LINE_ITEMS_STEP_SQL, USER_AGE_STEP_SQL
 from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, approved,
                                   current_payments)
 from paylens.sources.catalog import materialize

@@ -1,12 +1,10 @@
 """Delimited-file loads, catalog DDL and constraint checks."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise

@@ -8,10 +8,10 @@ import random
 from statistics import NormalDist
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
-from paylens.functions.normal import normal_quantile_scalar, with_normal_quantile
+from paylens.functions.normal import (normal_quantile, normal_quantile_scalar,
+                                     with_normal_quantile)
 from paylens.operators import correlation, distribution, normality, regression
 
 SAMPLE = [1, 2, 3, 4, 5, 6, 7, 20]
@@ -120,8 +120,10 @@ def test_normal_quantile_column(spark):
     nd = NormalDist()
     ps = [1e-10, 0.02, 0.4, 0.5, 0.77, 0.999999]
     df = with_normal_quantile(spark.createDataFrame([(p,) for p in ps], "p double"), "p", "m")
+    df = df.withColumn("one_expression", normal_quantile(df["p"]))
     for r in df.collect():
         assert r.m == pytest.approx(nd.inv_cdf(r.p), rel=1e-14, abs=1e-14)
+        assert r.one_expression == pytest.approx(r.m, rel=1e-15, abs=1e-15)
 
 
 def test_shapiro_wilk_example_and_small_cases(spark):
