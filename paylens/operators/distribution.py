@@ -39,7 +39,8 @@ def value_buckets(vc: DataFrame, by: list[str], value: str, buckets: int) -> Dat
     probs = [i / buckets for i in range(1, buckets)]
     splits = vc.groupBy(*by).agg(
         F.array_distinct(F.percentile_approx(value, probs, 1000)).alias("_splits"))
-    joined = vc.join(splits, by) if by else vc.crossJoin(F.broadcast(splits))
+    joined = (vc.join(splits, by) if by
+              else vc.withColumn("_splits", splits.select("_splits").scalar()))
     bucket = F.size(F.filter("_splits", lambda sp: sp <= F.col(value)))
     return joined.withColumn("_bucket", bucket).drop("_splits")
 
@@ -110,7 +111,7 @@ def ranked_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     vc = value_counts(df, value, keys)
     cum = running_counts(vc, keys)
     n = cum.groupBy(*keys).agg(F.sum("_c").cast("long").alias("n"))
-    j = cum.join(n, keys) if keys else cum.crossJoin(F.broadcast(n))
+    j = cum.join(n, keys) if keys else cum.withColumn("n", n.select("n").scalar())
     aggs = []
     for name, p in probs.items():
         h = (F.col("n") - 1) * F.lit(p)
@@ -147,26 +148,30 @@ def histogram_of(df: DataFrame, value: str, bins_frame: DataFrame) -> DataFrame:
 
     Edges split ``[min, max]`` (widened by ±0.5 when they are equal).  Bins are
     closed below and open above except the last, which includes the maximum.
-    Output: ``bin, lo, hi, label, count`` with empty bins included.
+    Output: ``bin, lo, hi, label, count`` with empty bins included.  The range
+    and bin count are one scalar subquery; counting is one aggregation.
     """
     vals = df.select(F.col(value).cast("double").alias("_x")).filter(
         F.col("_x").isNotNull() & ~F.isnan("_x"))
     rng = vals.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
-    rng = rng.select(
+    frame = rng.select(
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))
-        .alias("_lo0"),
+        .alias("lo0"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx"))
-        .alias("_hi0"))
-    frame = F.broadcast(rng.crossJoin(bins_frame.select(F.col("bins").alias("_b")))
-                        .filter(F.col("_b").isNotNull() & F.col("_lo0").isNotNull()))
-    width = (F.col("_hi0") - F.col("_lo0")) / F.col("_b")
-    idx = F.least(F.floor((F.col("_x") - F.col("_lo0")) / width) + 1, F.col("_b"))
-    counts = (vals.crossJoin(frame).groupBy(idx.cast("int").alias("bin"))
+        .alias("hi0"),
+        F.lit(bins_frame.select("bins").scalar()).alias("b"))
+    edges = frame.select(F.struct("lo0", "hi0", "b")).scalar()
+    lo0, hi0, b = edges["lo0"], edges["hi0"], edges["b"]
+    width = (hi0 - lo0) / b
+    idx = F.least(F.floor((F.col("_x") - lo0) / width) + 1, b)
+    counts = (vals.filter(b.isNotNull()).groupBy(idx.cast("int").alias("bin"))
               .agg(F.count(F.lit(1)).alias("count")))
-    grid = frame.select("*", F.explode(F.sequence(F.lit(1), F.col("_b"))).alias("bin"))
-    lo = F.col("_lo0") + (F.col("bin") - 1) * width
-    hi = F.when(F.col("bin") == F.col("_b"), F.col("_hi0")).otherwise(
-        F.col("_lo0") + F.col("bin") * width)
+    grid = (frame.filter(F.col("b").isNotNull() & F.col("lo0").isNotNull())
+            .select("lo0", "hi0", "b", F.explode(F.sequence(F.lit(1), F.col("b"))).alias("bin")))
+    gwidth = (F.col("hi0") - F.col("lo0")) / F.col("b")
+    lo = F.col("lo0") + (F.col("bin") - 1) * gwidth
+    hi = F.when(F.col("bin") == F.col("b"), F.col("hi0")).otherwise(
+        F.col("lo0") + F.col("bin") * gwidth)
     return (grid.join(counts, "bin", "left")
             .select(F.col("bin").cast("int"), lo.alias("lo"), hi.alias("hi"),
                     F.concat(lo.cast("int").cast("string"), F.lit("–"),
@@ -213,12 +218,20 @@ def density_curves(df: DataFrame, value: str, by: list[str], points: int = 100,
                          * F.pow(F.col("_n"), F.lit(-0.2))))
     start = F.col("_mn") - cut * F.col("_h")
     stop = F.col("_mx") + cut * F.col("_h")
-    grid = stats.select(*by, "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-                        .alias("i"), start.alias("_start"), stop.alias("_stop"))
-    grid = grid.withColumn("x", F.col("_start") + F.col("i") * (F.col("_stop") - F.col("_start"))
-                           / F.lit(points - 1))
+    stats = stats.select(*by, "_n", "_h", start.alias("_start"), stop.alias("_stop"))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
+    # Every distinct value meets every grid point of its group: that product is
+    # the estimate itself, so it is generated per value rather than joined.
+    if by:
+        joined = vc.join(stats, by)
+    else:
+        params = stats.select(F.struct("*")).scalar()
+        joined = vc.select("*", *[params[c].alias(c) for c in ("_n", "_h", "_start", "_stop")]
+                           ).filter(F.col("_n").isNotNull())
+    joined = joined.select("*", steps).withColumn(
+        "x", F.col("_start") + F.col("i") * (F.col("_stop") - F.col("_start"))
+        / F.lit(points - 1))
     z = (F.col("x") - F.col("_v")) / F.col("_h")
-    joined = grid.join(vc, by) if by else grid.crossJoin(vc)
     return (joined.groupBy(*by, "i", "x", "_n", "_h")
             .agg(F.sum(F.col("_c") * F.exp(-0.5 * z * z)).alias("_k"))
             .select(*by, F.col("i").cast("int").alias("i"), "x",

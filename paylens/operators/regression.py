@@ -50,10 +50,15 @@ def line_band(df: DataFrame, x: str, y: str, points: int = 100,
         F.max("_x").alias("_hi")).filter(F.col("_b").isNotNull())
     e = F.col("_y") - (F.col("_a") + F.col("_b") * F.col("_x"))
     d = F.col("_x") - F.col("_xbar")
-    sums = (pts.join(fit, keys) if keys else pts.crossJoin(F.broadcast(fit))).groupBy(*keys).agg(
+    with_fit = (pts.join(fit, keys) if keys
+                else pts.select("*", fit.select(F.struct("*")).scalar().alias("_f"))
+                .select("_x", "_y", "_f.*"))
+    sums = with_fit.groupBy(*keys).agg(
         F.sum(e * e).alias("_ee"), F.sum(e * e * d).alias("_eed"),
         F.sum(e * e * d * d).alias("_eedd"))
-    stats = fit.join(sums, keys) if keys else fit.crossJoin(F.broadcast(sums))
+    stats = (fit.join(sums, keys) if keys
+             else fit.select("*", sums.select(F.struct("*")).scalar().alias("_s"))
+             .select(*fit.columns, "_s.*"))
     grid = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     x0 = F.col("_lo") + F.col("i") * (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
     dx = F.col("x") - F.col("_xbar")

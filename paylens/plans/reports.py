@@ -130,14 +130,14 @@ WHERE company_id IN (SELECT company_id FROM loaded_companies
 def companies_above_average(spark: SparkSession, folder: str) -> DataFrame:
     """Companies whose approved total exceeds the mean approved payment.
 
-    The mean is a one-row aggregate, so the cross join broadcasts one row.
+    The overall mean is a scalar subquery, evaluated once.
     """
     pays = (approved(current_payments(spark, folder)).filter(F.col("amount").isNotNull())
             .select("company_id", "amount"))
-    overall = pays.agg(round_mean_2(F.avg("amount")).alias("avg_all_transactions"))
+    overall = pays.agg(round_mean_2(F.avg("amount"))).scalar()
     totals = pays.groupBy("company_id").agg(
         F.sum("amount").alias("company_transactions_total"))
-    return (totals.crossJoin(F.broadcast(overall))
+    return (totals.withColumn("avg_all_transactions", overall)
             .filter(F.col("company_transactions_total") > F.col("avg_all_transactions"))
             .join(loaded_companies(spark, folder).select("company_id", "company_name"),
                   "company_id", "left")
@@ -161,14 +161,13 @@ def idle_companies_not_in(spark: SparkSession, folder: str) -> DataFrame:
 
     ``company_id NOT IN S`` is never true once S holds a NULL, so a single
     NULL company among approved payments empties the result.  Written as an
-    anti join plus a one-row flag instead of a null-aware broadcast of S.
+    anti join plus a scalar NULL flag instead of a null-aware broadcast of S.
     """
     pays = approved(current_payments(spark, folder)).select("company_id")
-    has_null = pays.agg(F.max(F.col("company_id").isNull().cast("int")).alias("_nulls"))
+    has_null = pays.agg(F.max(F.col("company_id").isNull().cast("int"))).scalar()
     return (loaded_companies(spark, folder)
             .join(pays, "company_id", "left_anti")
-            .crossJoin(F.broadcast(has_null))
-            .filter(F.coalesce(F.col("_nulls"), F.lit(0)) == 0)
+            .filter(F.coalesce(has_null, F.lit(0)) == 0)
             .select("company_name").distinct())
 
 

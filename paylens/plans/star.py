@@ -147,12 +147,12 @@ def load_star_schema(spark: SparkSession, folder: str, database: str = DATABASE
     parts = []
     for name in STAR_TABLES:
         rejected = quarantine.get(name)
-        rejected_count = (rejected.agg(F.count(F.lit(1)).alias("n")) if rejected is not None
-                          else spark.range(1).select(F.lit(0).cast("long").alias("n")))
+        rejected_count = (rejected.agg(F.count(F.lit(1))).scalar() if rejected is not None
+                          else F.lit(0).cast("long"))
         parts.append(
             written[name].agg(F.count(F.lit(1)).alias("rows_written"))
-            .crossJoin(rejected_count.withColumnRenamed("n", "rows_rejected"))
-            .select(F.lit(name).alias("table_name"), "rows_written", "rows_rejected"))
+            .select(F.lit(name).alias("table_name"), "rows_written",
+                    rejected_count.alias("rows_rejected")))
     return loading.union_all(parts)
 
 

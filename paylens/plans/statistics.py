@@ -301,7 +301,7 @@ def pair_grid(spark: SparkSession, folder: str, points: int = 200, cut: float =
     for var in ("age", "amount"):
         col = pwu.select("hue", var).filter(F.col(var).isNotNull())
         share = (col.groupBy("hue").agg(F.count(F.lit(1)).alias("_k"))
-                 .crossJoin(col.groupBy().agg(F.count(F.lit(1)).alias("_all"))))
+                 .withColumn("_all", col.agg(F.count(F.lit(1))).scalar()))
         kde = distribution.density_curves(col, var, ["hue"], points=points, cut=cut)
         curves.append(kde.join(share, "hue").select(
             F.lit(var).alias("var_x"), F.lit(var).alias("var_y"), "hue",
@@ -328,16 +328,13 @@ def joint_summary(spark: SparkSession, folder: str, points: int = 100) -> DataFr
     for axis in ("x", "y"):
         col = pairs.select(axis).filter(F.col(axis).isNotNull())
         summary = distribution.quantile_summary(col, axis)
-        fd = distribution.fd_bin_rule(summary)
-        sturges = summary.select(
-            (F.ceil(F.log2(F.col("n"))) + 1).cast("int").alias("_sturges"))
-        bins = fd.crossJoin(F.broadcast(sturges)).select(
-            F.greatest(F.coalesce("bins", F.lit(1)), F.col("_sturges")).alias("bins"))
+        sturges = summary.select((F.ceil(F.log2(F.col("n"))) + 1).cast("int")).scalar()
+        bins = distribution.fd_bin_rule(summary).select(
+            F.greatest(F.coalesce("bins", F.lit(1)), sturges).alias("bins"))
         hist = distribution.histogram_of(col, axis, bins).select(
             F.lit(f"hist_{axis}").alias("panel"), F.col("bin").alias("i"),
             F.col("lo").alias("x"), F.col("count").cast("double").alias("value"), "lo", "hi")
-        kde = distribution.density_curves(col.withColumn("_g", F.lit(1)), axis, ["_g"],
-                                          points=200, cut=0.0).select(
+        kde = distribution.density_curves(col, axis, [], points=200, cut=0.0).select(
             F.lit(f"kde_{axis}").alias("panel"), "i", "x", F.col("density").alias("value"),
             F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
         panels += [hist, kde]
@@ -360,9 +357,10 @@ def bootstrap_trend_band(spark: SparkSession, folder: str, replicates: int = 100
     """
     pts = materialize(analysis.avg_amount_by_age(spark, folder).select(
         F.col("age").cast("double").alias("_x"), F.col("amount").alias("_y")))
-    reps = spark.range(replicates).withColumnRenamed("id", "_b")
     u = (F.abs(F.xxhash64(F.lit(seed), F.col("_b"), F.col("_x"))) % (1 << 53)) / float(1 << 53)
-    weighted = pts.crossJoin(reps).withColumn("_w", _poisson1(u)).filter(F.col("_w") > 0)
+    weighted = (pts.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
+                           .alias("_b"))
+                .withColumn("_w", _poisson1(u)).filter(F.col("_w") > 0))
     sw = F.sum("_w")
     fits = weighted.groupBy("_b").agg(
         sw.alias("_sw"), F.sum(F.col("_w") * F.col("_x")).alias("_sx"),
@@ -375,8 +373,11 @@ def bootstrap_trend_band(spark: SparkSession, folder: str, replicates: int = 100
                        ((F.col("_sy") - slope * F.col("_sx")) / F.col("_sw")).alias("_icpt")
                        ).filter(F.col("_slope").isNotNull())
     base = regression.line_band(pts, "_x", "_y", points).select("i", "x", "fit")
-    curves = base.crossJoin(fits).select(
-        "i", "x", "fit", (F.col("_icpt") + F.col("_slope") * F.col("x")).alias("_v"))
+    span = pts.select(F.struct(F.min("_x").alias("lo"), F.max("_x").alias("hi"))).scalar()
+    grid_x = span["lo"] + F.col("i") * (span["hi"] - span["lo"]) / F.lit(points - 1)
+    curves = (fits.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+              .select("i", (F.col("_icpt") + F.col("_slope") * grid_x).alias("_v"))
+              .join(base, "i"))
     tail = (1.0 - level) / 2.0
     return (curves.groupBy("i", "x", "fit")
             .agg(F.percentile("_v", F.lit(tail)).alias("lo"),
