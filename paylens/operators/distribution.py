@@ -149,29 +149,23 @@ def histogram_of(df: DataFrame, value: str, bins_frame: DataFrame) -> DataFrame:
     Edges split ``[min, max]`` (widened by ±0.5 when they are equal).  Bins are
     closed below and open above except the last, which includes the maximum.
     Output: ``bin, lo, hi, label, count`` with empty bins included.  The range
-    and bin count are one scalar subquery; counting is one aggregation.
+    and bin count are one small row fetched first; counting is one aggregation.
     """
+    spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("_x")).filter(
         F.col("_x").isNotNull() & ~F.isnan("_x"))
-    rng = vals.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"))
-    frame = rng.select(
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))
-        .alias("lo0"),
-        F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx"))
-        .alias("hi0"),
-        F.lit(bins_frame.select("bins").scalar()).alias("b"))
-    edges = frame.select(F.struct("lo0", "hi0", "b")).scalar()
-    lo0, hi0, b = edges["lo0"], edges["hi0"], edges["b"]
-    width = (hi0 - lo0) / b
-    idx = F.least(F.floor((F.col("_x") - lo0) / width) + 1, b)
-    counts = (vals.filter(b.isNotNull()).groupBy(idx.cast("int").alias("bin"))
-              .agg(F.count(F.lit(1)).alias("count")))
-    grid = (frame.filter(F.col("b").isNotNull() & F.col("lo0").isNotNull())
-            .select("lo0", "hi0", "b", F.explode(F.sequence(F.lit(1), F.col("b"))).alias("bin")))
-    gwidth = (F.col("hi0") - F.col("lo0")) / F.col("b")
-    lo = F.col("lo0") + (F.col("bin") - 1) * gwidth
-    hi = F.when(F.col("bin") == F.col("b"), F.col("hi0")).otherwise(
-        F.col("lo0") + F.col("bin") * gwidth)
+    edges = vals.agg(F.min("_x").alias("mn"), F.max("_x").alias("mx")).select(
+        "mn", "mx", F.lit(bins_frame.select("bins").scalar()).alias("b")).first()
+    schema = "bin int, lo double, hi double, label string, count bigint"
+    if edges is None or edges.mn is None or edges.b is None:
+        return spark.createDataFrame([], schema)
+    lo0, hi0 = (edges.mn - 0.5, edges.mx + 0.5) if edges.mn == edges.mx else (edges.mn, edges.mx)
+    b, width = int(edges.b), (hi0 - lo0) / edges.b
+    idx = F.least(F.floor((F.col("_x") - F.lit(lo0)) / F.lit(width)) + 1, F.lit(b))
+    counts = vals.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(1, b + 1).select(F.col("id").cast("int").alias("bin"))
+    lo = F.lit(lo0) + (F.col("bin") - 1) * F.lit(width)
+    hi = F.when(F.col("bin") == b, F.lit(hi0)).otherwise(F.lit(lo0) + F.col("bin") * F.lit(width))
     return (grid.join(counts, "bin", "left")
             .select(F.col("bin").cast("int"), lo.alias("lo"), hi.alias("hi"),
                     F.concat(lo.cast("int").cast("string"), F.lit("–"),
