@@ -116,9 +116,10 @@ def current_payments_of(raw: DataFrame, card_ids: DataFrame, company_ids: DataFr
     projections of the raw rows, keyed by version.  For a settled id every raw
     row at its latest ``received_at`` is the same row, so the kept version
     fails exactly when a raw row at ``(id, latest time)`` fails.  The wide rows
-    are resolved once (one shuffle by id) and the few failing versions removed
-    with an anti join that adaptive execution broadcasts when small; a large
-    dimension only ever meets two-column projections.
+    are resolved once (one shuffle by id); the few failing versions, gathered
+    per id, are looked up with a join on id that keeps that partitioning (or
+    is broadcast when small).  A large dimension only ever meets narrow
+    projections.
     """
     latest, conflicts = latest_payment_versions(raw, with_time=True)
     refs = raw.select("id", micros_since_epoch("received_at").alias("_latest"),
