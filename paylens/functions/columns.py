@@ -70,10 +70,18 @@ def completed_years(birth: Column, as_of: _dt.date | str) -> Column:
     return (F.year(ref) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock time.
+
+    Built from text: a Python datetime literal would pass through a zoned
+    timestamp and shift when the session and machine time zones differ.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def micros_since_epoch(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, free of any time zone."""
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, col_of(ts))
+    return F.timestamp_diff("MICROSECOND", ntz_literal(_dt.datetime(1970, 1, 1)), col_of(ts))
 
 
 def round_mean_2(mean: Column) -> Column:

@@ -7,11 +7,14 @@ session (with an empty in-memory catalog) finds the files of an earlier run.
 
 from __future__ import annotations
 
+import datetime as _dt
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions.columns import ntz_literal
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -152,7 +155,12 @@ def insert_select(df: DataFrame, database: str, table: str,
     target = spark.table(name).schema
     given = set(df.columns)
     fill = defaults or {}
-    cols = [(F.col(f.name) if f.name in given else F.lit(fill.get(f.name)))
+
+    def default(name: str):
+        value = fill.get(name)
+        return ntz_literal(value) if isinstance(value, _dt.datetime) else F.lit(value)
+
+    cols = [(F.col(f.name) if f.name in given else default(f.name))
             .cast(f.dataType).alias(f.name) for f in target.fields]
     df.select(*cols).write.insertInto(name)
     return spark.table(name)
