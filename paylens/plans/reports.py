@@ -419,8 +419,8 @@ def latest_payments_per_card(spark: SparkSession, folder: str, n: int = 3) -> Da
 LATEST_PAYMENTS_PER_CARD_SQL = LOADED_TABLES_SQL + """,
 ranked AS (
   SELECT id, credit_card_id, "timestamp", declined,
-         rank() OVER (PARTITION BY credit_card_id ORDER BY "timestamp" DESC NULLS LAST)
-           AS transaction_rank
+         (rank() OVER (PARTITION BY credit_card_id ORDER BY "timestamp" DESC NULLS LAST)
+           )::INTEGER AS transaction_rank
   FROM current_payments WHERE credit_card_id IS NOT NULL)
 SELECT * FROM ranked WHERE transaction_rank <= 3
 """
