@@ -22,14 +22,27 @@ from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, ap
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
 
-def users_with_age(users: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Add ``age``: completed years at ``as_of``; unreadable birth dates give NULL."""
-    return users.withColumn("age", completed_years(birth_date_of("birth_date"), as_of))
-
-
-def user_age(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def users_with_age(users: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
+                   strict: bool = False) -> DataFrame:
+    """Add ``age``: completed years at ``as_of``.
+
+    Unreadable, empty or missing birth dates give NULL, or with ``strict``
+    fail the job with the offending text.
+    """
+    born = birth_date_of("birth_date")
+    age = completed_years(born, as_of)
+    if strict:
+        age = F.when(born.isNull(), F.raise_error(F.concat(
+            F.lit("unreadable birth date: "), F.coalesce("birth_date", F.lit("NULL"))))
+        ).otherwise(age).cast("int")
+    return users.withColumn("age", age)
+
+
+def user_age(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF,
+             strict: bool = False) -> DataFrame:
     """Each loaded user's age in completed years from the text birth date."""
-    return users_with_age(loaded_users(spark, folder), as_of).select("id", "birth_date", "age")
+    return users_with_age(loaded_users(spark, folder), as_of, strict).select(
+        "id", "birth_date", "age")
 
 
 USER_AGE_STEP_SQL = r""",

@@ -187,3 +187,17 @@ def test_active_count_latest_only(spark):
         "id bigint, credit_card_id string, card_status string, created_at timestamp_ntz")
     assert cards.active_count(hist).first()[0] == 3
     assert cards.active_count(hist, latest_only=True).first()[0] == 1
+
+
+def test_strict_age_fails_on_unreadable_dates(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from paylens.plans.analysis import users_with_age
+
+    good = spark.createDataFrame([(1, "Feb 29, 2000")], "id long, birth_date string")
+    assert users_with_age(good, dt.date(2025, 3, 1), strict=True).first().age == 25
+    bad = spark.createDataFrame([(1, "Feb 29, 2000"), (2, "junk")], "id long, birth_date string")
+    assert [r.age for r in users_with_age(bad, dt.date(2025, 3, 1)).collect()] == [25, None]
+    with pytest.raises(PySparkException, match="unreadable birth date: junk"):
+        users_with_age(bad, dt.date(2025, 3, 1), strict=True).collect()
