@@ -107,3 +107,22 @@ def test_assign_ids_keeps_supplied(spark):
     typed = constraints.retype_columns(spark.createDataFrame([("1.5",), ("x",)], "p string"),
                                        {"p": "decimal(10,2)"})
     assert [str(r.p) if r.p is not None else None for r in typed.collect()] == ["1.50", None]
+
+
+def test_jdbc_credentials_come_from_the_environment(monkeypatch):
+    from paylens.sources import jdbc
+
+    # Made-up credentials for the test.
+    monkeypatch.setenv("PAYLENS_TEST_DB_USER", "reader")
+    monkeypatch.setenv("PAYLENS_TEST_DB_PASSWORD", "not-a-real-secret")
+    props = jdbc.connection_properties("PAYLENS_TEST_DB_USER", "PAYLENS_TEST_DB_PASSWORD",
+                                       driver="org.example.Driver")
+    assert props == {"user": "reader", "password": "not-a-real-secret",
+                     "driver": "org.example.Driver"}
+    monkeypatch.delenv("PAYLENS_TEST_DB_PASSWORD")
+    try:
+        jdbc.connection_properties("PAYLENS_TEST_DB_USER", "PAYLENS_TEST_DB_PASSWORD")
+    except KeyError:
+        pass
+    else:
+        raise AssertionError("a missing credential must fail")
