@@ -126,7 +126,13 @@ def append_snapshot_to_table(spark: SparkSession, folder: str,
 
 def load_star_schema(spark: SparkSession, folder: str, database: str = DATABASE
                      ) -> DataFrame:
-    """Build all seven star tables; one row per table with rows written and rejected."""
+    """Build all seven star tables; one row per table with rows written and rejected.
+
+    The database and the tables are first created with their declared types
+    if absent; each step then replaces its table, so a rerun gives the same
+    tables.
+    """
+    catalog.create_tables(spark, database, {t: catalog.STAR_TABLE_DDL[t] for t in STAR_TABLES})
     company = load_companies(spark, folder, database)
     user = load_users(spark, folder, database)
     card = load_credit_cards(spark, folder, database)
