@@ -264,9 +264,12 @@ def approx_distinct_cards_by_company(spark: SparkSession, folder: str, rsd: floa
     rows, so counts up to about a hundred are exact; the rest stay within the
     sketch's relative error.
     """
-    pays = (approved(current_payments(spark, folder))
-            .filter(F.col("company_id").isNotNull() & F.col("credit_card_id").isNotNull())
-            .select("company_id", "credit_card_id"))
+    # Two narrow columns, written once: the sketch and the exact recount both
+    # read them instead of resolving payment versions twice.
+    pays = materialize(approved(current_payments(spark, folder))
+                       .filter(F.col("company_id").isNotNull()
+                               & F.col("credit_card_id").isNotNull())
+                       .select("company_id", "credit_card_id"))
     est = pays.groupBy("company_id").agg(
         F.approx_count_distinct("credit_card_id", rsd).alias("_est"))
     small = est.filter(F.col("_est") <= exact_below).select("company_id")
