@@ -21,6 +21,7 @@ from paylens.operators.bridge import payment_products
 from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, approved,
                                   current_payments, loaded_cards, loaded_companies,
                                   loaded_products, loaded_users)
+from paylens.sources.catalog import materialize
 from paylens.sources.raw import read_raw
 
 DEFAULT_COMPANY_NAME = "Örnvik Dalsel Lárin GmbH"
@@ -130,10 +131,11 @@ WHERE company_id IN (SELECT company_id FROM loaded_companies
 def companies_above_average(spark: SparkSession, folder: str) -> DataFrame:
     """Companies whose approved total exceeds the mean approved payment.
 
-    The overall mean is a scalar subquery, evaluated once.
+    The overall mean is a scalar subquery; the two columns it and the totals
+    read are written once so payment versions are resolved only once.
     """
-    pays = (approved(current_payments(spark, folder)).filter(F.col("amount").isNotNull())
-            .select("company_id", "amount"))
+    pays = materialize(approved(current_payments(spark, folder))
+                       .filter(F.col("amount").isNotNull()).select("company_id", "amount"))
     overall = pays.agg(round_mean_2(F.avg("amount"))).scalar()
     totals = pays.groupBy("company_id").agg(
         F.sum("amount").alias("company_transactions_total"))
@@ -163,7 +165,7 @@ def idle_companies_not_in(spark: SparkSession, folder: str) -> DataFrame:
     NULL company among approved payments empties the result.  Written as an
     anti join plus a scalar NULL flag instead of a null-aware broadcast of S.
     """
-    pays = approved(current_payments(spark, folder)).select("company_id")
+    pays = materialize(approved(current_payments(spark, folder)).select("company_id"))
     has_null = pays.agg(F.max(F.col("company_id").isNull().cast("int"))).scalar()
     return (loaded_companies(spark, folder)
             .join(pays, "company_id", "left_anti")

@@ -180,7 +180,9 @@ def cascade_delete_cards(spark: SparkSession, folder: str,
     one row per requested id.
     """
     cards = inputs.loaded_cards(spark, folder)
-    payments = inputs.current_payments(spark, folder)
+    # Read twice below (blocking counts, recomputed statuses): written once.
+    payments = catalog.materialize(inputs.current_payments(spark, folder).select(
+        "id", "credit_card_id", "timestamp", "declined"))
     history = read_raw(spark, folder, "card_status_log")
     if card_ids is None:
         requested = cards.filter(F.col("user_id").isNull()).select(
