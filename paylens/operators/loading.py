@@ -49,15 +49,10 @@ def _row(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def latest_payment_versions(payments: DataFrame, with_time: bool = False
-                            ) -> tuple[DataFrame, DataFrame]:
-    """Keep each payment id's row with the latest ``received_at``.
+def resolve_payment_versions(payments: DataFrame) -> DataFrame:
+    """One row per payment id: its latest row, ``_latest`` time and ``_settled``.
 
-    Exact repeats collapse.  When different rows share the latest
-    ``received_at`` the id is ambiguous: all of those rows go to quarantine.
-    Returns ``(kept rows without received_at, quarantine)``; with
-    ``with_time`` the kept rows also carry ``_latest``, their received time
-    in microseconds.
+    ``_settled`` is false when different rows share the latest ``received_at``.
     """
     body = [c for c in PAYMENT_COLUMNS if c != "id"]
     t = micros_since_epoch("received_at")
@@ -65,11 +60,27 @@ def latest_payment_versions(payments: DataFrame, with_time: bool = False
         F.max(F.struct(t.alias("t"), _row(body).alias("row"))).alias("hi"),
         F.min(F.struct((-t).alias("t"), _row(body).alias("row"))).alias("lo"),
     )
-    settled = F.col("hi.row").eqNullSafe(F.col("lo.row"))
-    kept = per_id.filter(settled).select("id", "hi.row.*", F.col("hi.t").alias("_latest"))
+    return per_id.select("id", "hi.row.*", F.col("hi.t").alias("_latest"),
+                         F.col("hi.row").eqNullSafe(F.col("lo.row")).alias("_settled"))
+
+
+def latest_payment_versions(payments: DataFrame, with_time: bool = False,
+                            resolved: DataFrame | None = None
+                            ) -> tuple[DataFrame, DataFrame]:
+    """Keep each payment id's row with the latest ``received_at``.
+
+    Exact repeats collapse.  When different rows share the latest
+    ``received_at`` the id is ambiguous: all of those rows go to quarantine.
+    Returns ``(kept rows without received_at, quarantine)``; with
+    ``with_time`` the kept rows also carry ``_latest``, their received time
+    in microseconds.  ``resolved`` passes in an already computed (for example
+    materialised) ``resolve_payment_versions`` result.
+    """
+    per_id = resolved if resolved is not None else resolve_payment_versions(payments)
+    kept = per_id.filter("_settled").drop("_settled")
     if not with_time:
         kept = kept.drop("_latest")
-    conflicts = per_id.filter(~settled).select("id", F.col("hi.t").alias("_latest"))
+    conflicts = per_id.filter(~F.col("_settled")).select("id", "_latest")
     rejected = (
         payments.join(conflicts, "id")
         .filter(micros_since_epoch("received_at") == F.col("_latest"))
@@ -109,7 +120,8 @@ def check_payment_references(payments: DataFrame, card_ids: DataFrame,
 
 
 def current_payments_of(raw: DataFrame, card_ids: DataFrame, company_ids: DataFrame,
-                        user_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+                        user_ids: DataFrame, resolved: DataFrame | None = None
+                        ) -> tuple[DataFrame, DataFrame]:
     """Version resolution plus reference checks, reading whole rows once.
 
     References are checked on narrow ``(id, received_at, reference)``
@@ -119,9 +131,10 @@ def current_payments_of(raw: DataFrame, card_ids: DataFrame, company_ids: DataFr
     are resolved once (one shuffle by id); the few failing versions, gathered
     per id, are looked up with a join on id that keeps that partitioning (or
     is broadcast when small).  A large dimension only ever meets narrow
-    projections.
+    projections.  Jobs that need both results pass ``resolved`` (the per-id
+    resolution written once) so the feed is shuffled once.
     """
-    latest, conflicts = latest_payment_versions(raw, with_time=True)
+    latest, conflicts = latest_payment_versions(raw, with_time=True, resolved=resolved)
     refs = raw.select("id", micros_since_epoch("received_at").alias("_latest"),
                       "credit_card_id", "company_id", "user_id")
     bad, _ = check_payment_references(refs, card_ids, company_ids, user_ids, keep_bad=True)

@@ -95,7 +95,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     from paylens.operators import loading
     from paylens.plans import inputs
 
-    _, payments = inputs.payments_with_quarantine(spark, folder)
+    _, payments = inputs.payments_with_quarantine(spark, folder, resolve_once=True)
     _, users = loading.resolve_users(read_raw(spark, folder, "users"))
     _, products = loading.resolve_products(read_raw(spark, folder, "products"))
     return (union_all([payments, users, products])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import loading
-from paylens.sources.catalog import qualified
+from paylens.sources.catalog import materialize, qualified
 from paylens.sources.raw import read_raw
 
 
@@ -64,17 +64,24 @@ def loaded_products(spark: SparkSession, folder: Source) -> DataFrame:
     return loading.resolve_products(read_raw(spark, folder, "products"))[0]
 
 
-def payments_with_quarantine(spark: SparkSession, folder: Source
-                             ) -> tuple[DataFrame, DataFrame]:
-    """Current payments and every payment row rejected on the way."""
+def payments_with_quarantine(spark: SparkSession, folder: Source,
+                             resolve_once: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Current payments and every payment row rejected on the way.
+
+    With ``resolve_once`` the per-id version resolution is written once to the
+    checkpoint folder, for callers that consume both results.
+    """
     if isinstance(folder, StarTables):
         return (folder.table(spark, "transaction"),
                 spark.table(qualified(f"{folder.database}_quarantine", "transaction")))
+    raw = read_raw(spark, folder, "payments")
+    resolved = materialize(loading.resolve_payment_versions(raw)) if resolve_once else None
     return loading.current_payments_of(
-        read_raw(spark, folder, "payments"),
+        raw,
         loaded_cards(spark, folder).select("id"),
         loaded_companies(spark, folder).select("company_id"),
         loaded_users(spark, folder).select("id"),
+        resolved,
     )
 
 

@@ -65,8 +65,11 @@ def load_products(spark: SparkSession, folder: str, database: str = DATABASE) ->
 def _load_transactions(spark: SparkSession, folder: str, database: str,
                        card_ids: DataFrame, company_ids: DataFrame, user_ids: DataFrame
                        ) -> tuple[DataFrame, DataFrame]:
-    kept, rejected = loading.current_payments_of(read_raw(spark, folder, "payments"),
-                                                 card_ids, company_ids, user_ids)
+    raw = read_raw(spark, folder, "payments")
+    # Both the table and its quarantine come from one per-id resolution.
+    resolved = catalog.materialize(loading.resolve_payment_versions(raw))
+    kept, rejected = loading.current_payments_of(raw, card_ids, company_ids, user_ids,
+                                                 resolved)
     rejected = _quarantine(rejected, "transaction", database)
     return _write(kept, "transaction", database), rejected
 

@@ -125,8 +125,8 @@ FROM q JOIN w ON q.country = w.country
 
 def amount_density_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian KDE of approved amounts per country on 100 points (violin shape)."""
-    return distribution.density_curves(_approved_amounts(spark, folder), "amount",
-                                       ["country"], points=100, cut=2.0)
+    amounts = materialize(_approved_amounts(spark, folder))
+    return distribution.density_curves(amounts, "amount", ["country"], points=100, cut=2.0)
 
 
 AMOUNT_DENSITY_BY_COUNTRY_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + _AMOUNTS_STEP_SQL + """,
