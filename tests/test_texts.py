@@ -9,6 +9,8 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute
@@ -135,3 +137,37 @@ def test_temperature_examples(spark):
     assert got[6] == (True, 273.15, round(273.15 * 9 / 5 + 32, 1), round(273.15 + 273.15, 1))
     for k in (3, 4, 5, 7, 8):
         assert got[k] == (False, None, None, None)
+
+
+_FLOAT_PIECES = ["", "+", "-", " ", "\t", "1", "0", "9", "_", ".", "e", "E", "5", "٣", "x",
+                 "inf", "nan", "Infinity", "1_0", "2.5", "e-3", "d", ","]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(_FLOAT_PIECES), min_size=1, max_size=6)
+                .map("".join), min_size=1, max_size=40))
+def test_python_float_property(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(nested.python_float(F.col("t"))).collect()]
+    for t, g in zip(texts, got):
+        want = brute._py_float(t)
+        if want is None:
+            assert g is None, repr(t)
+        elif math.isnan(want):
+            assert g is not None and math.isnan(g), repr(t)
+        else:
+            assert g == want, repr(t)
+
+
+def test_word_index_across_prefix_buckets_equals_python(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    rows = pq.read_table(f"{path}/text_files.parquet").to_pylist()
+    counts = collections.Counter(w for r in rows if r["body"] is not None
+                                 for w in brute.python_words(r["body"]))
+    by_letter = collections.defaultdict(list)
+    for w in counts:
+        by_letter[w[0]].append(w)
+    want = {w: (w[0], i + 1, counts[w]) for ws in by_letter.values()
+            for i, w in enumerate(sorted(ws, key=lambda s: [ord(c) for c in s]))}
+    got = text.word_index(texts.word_counts(spark, path), prefix_bucket=2).collect()
+    assert {r.word: (r.letter, r.position, r["count"]) for r in got} == want
