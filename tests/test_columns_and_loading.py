@@ -201,3 +201,15 @@ def test_strict_age_fails_on_unreadable_dates(spark):
     assert [r.age for r in users_with_age(bad, dt.date(2025, 3, 1)).collect()] == [25, None]
     with pytest.raises(PySparkException, match="unreadable birth date: junk"):
         users_with_age(bad, dt.date(2025, 3, 1), strict=True).collect()
+
+
+def test_number_rows_with_tied_keys(spark):
+    from paylens.operators.ordering import number_rows
+
+    rows = [(k % 37, i) for i, k in enumerate(range(3000))]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(5)
+    got = number_rows(df, ["k"], partitions=6).collect()
+    numbers = sorted(r.row_no for r in got)
+    assert numbers == list(range(1, 3001))
+    by_number = sorted(got, key=lambda r: r.row_no)
+    assert [r.k for r in by_number] == sorted(r[0] for r in rows)
