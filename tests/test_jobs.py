@@ -198,3 +198,50 @@ def test_reports_read_loaded_tables(spark, data_dir):
         a = normalise(job(spark, path).collect())
         b = normalise(job(spark, loaded).collect())
         assert a == b, job.__name__
+
+
+def test_streaming_corrections_retract_and_relabel(spark):
+    import decimal
+
+    from paylens.sources.raw import PAYMENTS
+
+    def ts(s):
+        return dt.datetime.fromisoformat(s)
+
+    # Made-up feed: three declines, then a late correction and a late payment.
+    files = [
+        [("P1", "2021-01-01 10:00:00", True, "10.00", "2021-01-01 10:00:05"),
+         ("P2", "2021-01-02 10:00:00", True, "20.00", "2021-01-02 10:00:05"),
+         ("P3", "2021-01-03 10:00:00", True, "30.00", "2021-01-03 10:00:05")],
+        [("P3", "2021-01-03 10:00:00", False, "35.00", "2021-01-20 09:00:00")],
+        [("P0", "2020-12-31 23:00:00", False, "5.00", "2021-02-01 00:00:00")],
+    ]
+    source = tempfile.mkdtemp()
+    store = feed.FeedStore.fresh(spark, "test-corrections")
+    dims = feed.Dimensions(
+        card_ids=spark.createDataFrame([("C1",)], "id string"),
+        company_ids=spark.createDataFrame([("b-1",)], "company_id string"),
+        user_ids=spark.createDataFrame([(1,)], "id bigint"),
+        cards=spark.createDataFrame([("C1", 1)], "id string, user_id bigint"))
+    seen = []
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(
+            [(pid, "C1", "b-1", 1, None, None, ts(t), decimal.Decimal(a), dec, "1", ts(r))
+             for pid, t, dec, a, r in rows], PAYMENTS)
+        staged = tempfile.mkdtemp()
+        df.coalesce(1).write.mode("overwrite").parquet(f"{staged}/out")
+        [part] = [f for f in os.listdir(f"{staged}/out") if f.endswith(".parquet")]
+        os.link(f"{staged}/out/{part}", os.path.join(source, f"part-{i}.parquet"))
+        feed.run_ingest(spark, source, store, dims, ("daily", "companies", "statuses"),
+                        files_per_batch=1)
+        seen.append(feed.card_statuses(spark, store, dims).first().card_status)
+    assert seen == ["Inactive", "Active", "Active"]
+    daily = {r.day.isoformat(): (r.total_sales, r.n_payments)
+             for r in feed.daily_sales(spark, store).collect()}
+    assert daily == {"2021-01-03": (decimal.Decimal("35.00"), 1),
+                     "2020-12-31": (decimal.Decimal("5.00"), 1)}
+    [company] = feed.company_totals(spark, store).collect()
+    assert (company.transactions_number, company.total_sales) == (2, decimal.Decimal("40.00"))
+    kept, _ = feed.current_transactions(spark, store, dims)
+    assert {r.id: r.declined for r in kept.collect()} == {
+        "P0": False, "P1": True, "P2": True, "P3": False}
