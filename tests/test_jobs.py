@@ -245,3 +245,19 @@ def test_streaming_corrections_retract_and_relabel(spark):
     kept, _ = feed.current_transactions(spark, store, dims)
     assert {r.id: r.declined for r in kept.collect()} == {
         "P0": False, "P1": True, "P2": True, "P3": False}
+
+
+def test_load_quarantine_reasons(spark, data_dir):
+    path = f"{data_dir}/odd"
+    star.load_star_schema(spark, path, "t_reasons")
+    reasons = {t: {r.reason for r in spark.table(f"t_reasons_quarantine.{t}").collect()}
+               for t in ("user", "product", "transaction")}
+    assert reasons["user"] <= {"different rows for the id in its first file",
+                               "differs from the row of an earlier file"}
+    assert reasons["product"] <= {"different rows for the id", "unreadable price"}
+    allowed = {"different versions share the latest received_at", "unknown company_id",
+               "unknown credit_card_id", "unknown user_id"}
+    parts = {p for reason in reasons["transaction"] for p in reason.split("; ")}
+    assert parts and parts <= allowed
+    rows = spark.table("t_reasons_quarantine.transaction").collect()
+    assert all(r.row_key and r.row_json.startswith("{") for r in rows)
