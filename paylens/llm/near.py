@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.storage import attach, chunks_of, stored
@@ -28,8 +28,9 @@ from paylens.llm.words import chunks, mixed, shingles, word_hashes
 
 BANDS, ROWS = 28, 5
 STEP = 20
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1_000_000
+EDGES_A_TASK = 100_000
 _HASHES = BANDS * ROWS
 _FACTORS = mixed(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mixed(np.arange(1001, _HASHES + 1001, dtype=np.uint64))
@@ -86,20 +87,23 @@ def components(edges: DataFrame) -> DataFrame:
     def state(rows: DataFrame) -> tuple:
         return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
 
+    def pair(a: str, b: str) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct(), "edges")
     before, now = None, state(edges)
     while before != now:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
-        large = stored(attach(both, least, ["a"], "inner").where("b > a")
-                       .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "edges")
-        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
-        edges = stored(attach(large, least, ["a"], "inner")
-                       .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
-                                                 F.struct(F.col("b").alias("a"),
-                                                          F.col("m").alias("b")))).alias("e"))
-                       .select("e.*").where("a <> b").distinct(), "edges")
+        tasks = math.ceil((now[0] + 1) / EDGES_A_TASK)  # steps never add edges
+        both = edges.select(F.inline(F.array(pair("a", "b"), pair("b", "a"))))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = stored(both.join(least, "a").where("b > a")
+                       .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+                       .coalesce(tasks), "edges")
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        edges = stored(large.join(least, "a")
+                       .select(F.inline(F.array(pair("a", "m"), pair("b", "m")))).where("a <> b")
+                       .distinct().coalesce(tasks), "edges")
         before, now = now, state(edges)
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
