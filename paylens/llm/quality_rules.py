@@ -19,7 +19,7 @@ from paylens.llm.storage import attach, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 BUCKETS = 10_000
 WINDOW = 8
@@ -29,12 +29,16 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _without(text: Column, chars: str) -> Column:
-    return F.translate(text, chars, "")
+def repeated_words(words: Column) -> Column:
+    """How many words lie in a window of eight words that the array holds twice or more."""
+    size = WINDOW
 
+    def doubled(hashes: Column, reach: int) -> Column:
+        """Hashes of stretches of ``2 * reach`` words from those of ``reach`` words."""
+        return _with(hashes, lambda h: F.transform(
+            F.slice(h, 1, F.greatest(F.size(h) - reach, F.lit(0))),
+            lambda x, k: F.xxhash64(x, F.get(h, k + reach))))
 
-def repeated_words(words: Column, size: int = WINDOW) -> Column:
-    """How many words lie in a window of ``size`` words that the array holds twice or more."""
     def covered(starts: Column) -> Column:
         return _with(starts, lambda p: F.aggregate(
             F.transform(p, lambda x, k: F.least(F.lit(size), F.coalesce(
@@ -54,15 +58,14 @@ def repeated_words(words: Column, size: int = WINDOW) -> Column:
 
     def of_hashes(own: Column) -> Column:
         return F.when(F.size(own) <= size, F.lit(0).cast("long")).otherwise(_with(
-            F.transform(F.sequence(F.lit(1), F.greatest(F.size(own) - (size - 1), F.lit(1))),
-                        lambda i: F.xxhash64(F.slice(own, i, size))), of_windows))
+            doubled(doubled(doubled(own, 1), 2), 4), of_windows))
 
     return _with(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
 
 
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(_without(x, SPACES)) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     return _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
@@ -123,12 +126,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, least: float = -0.25,
         .select(
             key,
             _with(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
+                                            F.aggregate(w, F.lit(0).cast("long"), lambda n, x:
+                                                        n + F.length(x)).alias("word_chars"),
                                             repeated_words(w).alias("n_repeat_words"))).alias("w"),
-            F.length(_without(value, SPACES)).cast("long").alias("word_chars"),
-            (F.length(value) - F.length(_without(value, SYMBOLS))).cast("long").alias("n_symbols"),
+            F.regexp_count(value, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
             repeated_lines(value).alias("n_dup_lines"),
             likelihood_ratio(value, weights).alias("log_ratio"))
-        .select(key, "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
+        .select(key, "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
                 "log_ratio")
         .withColumn("base_failed", (F.col("n_words") < 20)
                     | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.llm.storage import stored
+
 ASSIGNMENT = re.compile(
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     r"""([A-Za-z0-9+/_.=-]+)""")
@@ -187,8 +189,8 @@ def labelled_strings(df: DataFrame, text: str = "text", each: int = 1500) -> Dat
         yield pd.DataFrame([(label, v, h) for label in (0, 1) for v, h in kept[label].items()],
                            columns=["label", "value", "hash"])
 
-    found = df.select(F.col(text).cast("string").alias("text")).mapInPandas(
-        pick, "label int, value string, hash long").distinct()
+    found = stored(df.select(F.col(text).cast("string").alias("text")).mapInPandas(
+        pick, "label int, value string, hash long").distinct(), "strings")
     parts = [found.where(F.col("label") == label).orderBy("hash", "value").limit(each)
              for label in (0, 1)]
     return parts[0].unionByName(parts[1]).select("label", "value")
