@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.labels import training_texts
+from paylens.llm.storage import stored
 from paylens.llm.words import BASE, CHUNK_CHARS, code_points
 
 BITS = 18
@@ -58,36 +59,21 @@ class ToxicityModel:
         return out
 
 
-def fit(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150,
-        penalty: float = 1e-3, least: int = 5) -> ToxicityModel:
-    """Train on the distinct n-grams of each text.
-
-    N-grams in fewer than ``least`` texts get no weight.  With one label only,
-    every text scores that label's smoothed share.
-    """
-    toxic = labels.astype(bool)
-    share = (toxic.sum() + 0.5) / (len(labels) + 1)
-    bias = float(np.log(share / (1 - share)))
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), bias)
-    sizes = np.array([len(f) for f in features])
-    grams = np.concatenate(features)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    counts = [np.bincount(grams[toxic[row] == side], minlength=1 << BITS) for side in (0, 1)]
-    rates = [(c + 1) / (n + 2) for c, n in zip(counts, ((~toxic).sum(), toxic.sum()))]
-    ratio = np.where(counts[0] + counts[1] >= least, np.log(rates[1] / rates[0]), 0)
-    keep = np.abs(ratio[grams]) > 0.7
-    grams, row = grams[keep], row[keep]
-    used, column = np.unique(grams, return_inverse=True)
+def fit(features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, bias: float,
+        rounds: int = 150, penalty: float = 1e-3) -> ToxicityModel:
+    """Logistic regression on the distinct n-grams of each text, each scaled by its ratio."""
+    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    used, column = np.unique(np.concatenate([*features, np.empty(0, np.int64)]).astype(np.int64),
+                             return_inverse=True)
     scale = ratio[used]
     value = scale[column]
-    # Accelerated gradient descent on the penalised logistic loss, weighted to balance labels.
+    # Accelerated gradient descent on the penalised logistic loss.
     weights, step = np.zeros(len(used)), np.zeros(len(used))
-    curve = np.bincount(row, value ** 2, len(labels)).max() / 4 + penalty if len(row) else 1
+    curve = np.bincount(row, value ** 2, len(labels)).max(initial=1) / 4 + penalty
     for k in range(rounds):
         ahead = weights + step * k / (k + 3)
         margin = np.bincount(row, value * ahead[column], len(labels)) + bias
-        wrong = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
+        wrong = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
         slope = np.bincount(column, value * wrong[row], len(used)) / len(labels) + penalty * ahead
         new = ahead - slope / curve * np.sqrt(len(labels))
         step, weights = new - weights, new
@@ -98,16 +84,42 @@ def fit(features: list[np.ndarray], labels: np.ndarray, rounds: int = 150,
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 6000, label: str = "toxic",
-          key: str = "doc_id", text: str = "text") -> ToxicityModel:
-    """Fit on at most ``most`` labelled documents; their distinct n-grams reach the driver."""
+          key: str = "doc_id", text: str = "text", least_texts: int = 5, least_ratio: float = 0.7
+          ) -> ToxicityModel:
+    """Fit on at most ``most`` labelled documents.
+
+    N-grams are counted on the executors.  Only those in ``least_texts`` texts or
+    more, and with a log-count ratio of at least ``least_ratio`` either way, get a
+    weight and reach the driver.  With one label only, every text scores that
+    label's smoothed share.
+    """
+    @F.pandas_udf("array<int>")
+    def distinct_ngrams(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: np.unique(ngrams(t)).astype(np.int32))
+
+    rows = stored(training_texts(docs, labels, label, most, key, text).select(
+        distinct_ngrams("text").alias("grams"), "label"), "ngrams")
+    total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = (toxic + 0.5) / (total + 1)
+    bias = float(np.log(share / (1 - share)))
+    ratio = np.zeros(1 << BITS)
+    if not 0 < toxic < total:
+        return ToxicityModel(ratio.astype(np.float32), bias)
+    log_ratio = F.log((F.col("t") + 1) / (toxic + 2) / (F.col("n") - F.col("t") + 1)
+                      * (total - toxic + 2))
+    for gram, value in (rows.select("label", F.explode("grams").alias("gram")).groupBy("gram")
+                        .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("t"))
+                        .where(F.col("n") >= least_texts).select("gram", log_ratio.alias("r"))
+                        .where(F.abs("r") >= least_ratio).toLocalIterator()):
+        ratio[gram] = value
+
     @F.pandas_udf("binary")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(ngrams(t)).tobytes())
+    def telling(grams: pd.Series) -> pd.Series:
+        return grams.map(lambda g: g[ratio[g] != 0].astype(np.int32).tobytes())
 
-    rows = training_texts(docs, labels, label, most, key, text).select(
-        features("text").alias("grams"), "label").collect()
-    return fit([np.frombuffer(r.grams, np.uint32) for r in rows],
-               np.array([r.label for r in rows], np.int64))
+    found = rows.select(telling("grams").alias("grams"), "label").collect()
+    return fit([np.frombuffer(r.grams, np.int32) for r in found],
+               np.array([r.label for r in found], float), ratio, bias)
 
 
 def toxicity_score(model: ToxicityModel, text: str | Column = "text") -> Column:
