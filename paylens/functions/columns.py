@@ -30,7 +30,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (not just spaces)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
 def tidy_country(c: Column | str) -> Column:
@@ -50,9 +50,12 @@ def python_round1(c: Column | str) -> Column:
     Python rounds the exact binary value (273.15 is stored just below, so it
     gives 273.1), while Spark's ``round``/``bround`` round the decimal
     representation.  ``format_number`` with a pattern rounds the exact binary
-    value half-even, matching Python.
+    value half-even, matching Python.  Infinite values and NaN stay as they are.
     """
-    return F.call_function("format_number", col_of(c), F.lit("0.0")).cast("double")
+    c = col_of(c)
+    finite = F.abs(c) < float("inf")
+    rounded = F.call_function("format_number", F.when(finite, c), F.lit("0.0")).cast("double")
+    return F.when(finite, rounded).otherwise(c)
 
 
 def birth_date_of(text: Column | str) -> Column:

@@ -1,8 +1,7 @@
 """Flatten nested JSON values to their leaves and read numbers as Python would.
 
-Flattening is one recursive SQL query over ``variant_explode``: each level
-expands the containers of the level before, to any depth, and every object
-member also yields a ``key`` leaf.  Numeric reading follows Python's
+Flattening expands one level of containers at a time with ``variant_explode``,
+to any depth; every object member also yields a ``key`` leaf.  Numeric reading follows Python's
 ``float()``: optional white space and sign, digits of any script with single
 underscores between them, a point, an exponent, or nan/inf/infinity.
 """
@@ -15,6 +14,9 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.operators.loading import union_all
+from paylens.sources.catalog import materialize
+
 
 def _decimal_digits() -> tuple[str, str]:
     """Every Unicode decimal digit and its ASCII value, built from the Unicode tables."""
@@ -48,22 +50,14 @@ def python_float(text: Column) -> Column:
             .when(t.rlike(SPECIAL_PATTERN), special))
 
 
-_WALK = """
-WITH RECURSIVE walk(rec_id, path, depth, v) AS (
-  SELECT {id}, '$', 0, try_parse_json({payload}) FROM {{src}}
-  WHERE try_parse_json({payload}) IS NOT NULL
-  UNION ALL
-  SELECT w.rec_id,
-         CASE WHEN e.key IS NULL THEN w.path || '[' || e.pos || ']'
-              ELSE w.path || '.' || e.key END,
-         w.depth + 1, e.value
-  FROM walk w, LATERAL variant_explode(w.v) e
-),
-members AS (
-  SELECT w.rec_id, w.path || '.' || e.key AS path, w.depth + 1 AS depth, e.key AS name
-  FROM walk w, LATERAL variant_explode(w.v) e
-  WHERE e.key IS NOT NULL
-)
+_CHILDREN = """
+SELECT w.rec_id, w.depth + 1 AS depth, e.key AS name, e.value AS v,
+       CASE WHEN e.key IS NULL THEN w.path || '[' || e.pos || ']'
+            ELSE w.path || '.' || e.key END AS path
+FROM {parents} w, LATERAL variant_explode(w.v) e
+"""
+
+_VALUES = """
 SELECT rec_id, path, 'value' AS kind, depth, schema_of_variant(v) AS type,
        CASE WHEN schema_of_variant(v) = 'STRING' THEN variant_get(v, '$', 'string')
             WHEN schema_of_variant(v) = 'VOID' THEN NULL
@@ -71,10 +65,10 @@ SELECT rec_id, path, 'value' AS kind, depth, schema_of_variant(v) AS type,
               THEN CAST(try_variant_get(v, '$', 'double') AS STRING)
             ELSE to_json(v) END AS raw,
        try_variant_get(v, '$', 'double') AS json_number
-FROM walk
-WHERE depth > 0 AND NOT (schema_of_variant(v) LIKE 'ARRAY%' OR schema_of_variant(v) LIKE 'OBJECT%')
+FROM {level} WHERE NOT (schema_of_variant(v) LIKE 'ARRAY%' OR schema_of_variant(v) LIKE 'OBJECT%')
 UNION ALL
-SELECT rec_id, path, 'key', depth, 'STRING', name, CAST(NULL AS DOUBLE) FROM members
+SELECT rec_id, path, 'key', depth, 'STRING', name, CAST(NULL AS DOUBLE)
+FROM {level} WHERE name IS NOT NULL
 """
 
 
@@ -83,10 +77,18 @@ def leaves(df: DataFrame, rec_id: str = "rec_id", payload: str = "payload") -> D
 
     NULL or invalid JSON gives no rows.  Numbers are themselves, booleans 1 and
     0, strings (and keys) are read with ``python_float``; JSON null and other
-    text are not numeric.
+    text are not numeric.  Each level is written before the next is expanded, so
+    neither the depth nor the number of values is limited.
     """
     spark = df.sparkSession
-    flat = spark.sql(_WALK.format(id=rec_id, payload=payload), src=df)
+    parents = df.select(F.col(rec_id).alias("rec_id"), F.lit("$").alias("path"),
+                        F.lit(0).alias("depth"), F.try_parse_json(payload).alias("v")
+                        ).where("v IS NOT NULL")
+    levels = []
+    while not levels or not parents.isEmpty():
+        parents = materialize(spark.sql(_CHILDREN, parents=parents))
+        levels.append(spark.sql(_VALUES, level=parents))
+    flat = union_all(levels)
     typ = F.col("type")
     number = (F.when(typ == "BOOLEAN", F.when(F.col("raw") == "true", 1.0).otherwise(0.0))
               .when(typ == "STRING", python_float(F.col("raw")))

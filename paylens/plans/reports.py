@@ -46,7 +46,8 @@ GROUP BY c.country
 
 
 def _companies_with_approved(spark: SparkSession, folder: str) -> DataFrame:
-    pays = approved(current_payments(spark, folder)).select("company_id")
+    # Distinct first: a busy company would otherwise fill one task of the join.
+    pays = approved(current_payments(spark, folder)).select("company_id").distinct()
     return loaded_companies(spark, folder).join(pays, "company_id", "left_semi")
 
 
@@ -131,14 +132,14 @@ WHERE company_id IN (SELECT company_id FROM loaded_companies
 def companies_above_average(spark: SparkSession, folder: str) -> DataFrame:
     """Companies whose approved total exceeds the mean approved payment.
 
-    The overall mean is a scalar subquery; the two columns it and the totals
-    read are written once so payment versions are resolved only once.
+    One sum and count per company is written once; the overall mean follows from these.
     """
-    pays = materialize(approved(current_payments(spark, folder))
-                       .filter(F.col("amount").isNotNull()).select("company_id", "amount"))
-    overall = pays.agg(round_mean_2(F.avg("amount"))).scalar()
-    totals = pays.groupBy("company_id").agg(
-        F.sum("amount").alias("company_transactions_total"))
+    totals = materialize(
+        approved(current_payments(spark, folder)).filter(F.col("amount").isNotNull())
+        .groupBy("company_id").agg(F.sum("amount").alias("company_transactions_total"),
+                                   F.count("amount").alias("_payments")))
+    overall = totals.agg(round_mean_2(
+        (F.sum("company_transactions_total") / F.sum("_payments")).cast("decimal(14,6)"))).scalar()
     return (totals.withColumn("avg_all_transactions", overall)
             .filter(F.col("company_transactions_total") > F.col("avg_all_transactions"))
             .join(loaded_companies(spark, folder).select("company_id", "company_name"),
@@ -165,7 +166,7 @@ def idle_companies_not_in(spark: SparkSession, folder: str) -> DataFrame:
     NULL company among approved payments empties the result.  Written as an
     anti join plus a scalar NULL flag instead of a null-aware broadcast of S.
     """
-    pays = materialize(approved(current_payments(spark, folder)).select("company_id"))
+    pays = materialize(approved(current_payments(spark, folder)).select("company_id").distinct())
     has_null = pays.agg(F.max(F.col("company_id").isNull().cast("int"))).scalar()
     return (loaded_companies(spark, folder)
             .join(pays, "company_id", "left_anti")
@@ -181,7 +182,7 @@ WHERE company_id NOT IN (SELECT company_id FROM approved_payments)
 
 def idle_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Company names with no approved payment (``NOT EXISTS``; NULL ids change nothing)."""
-    pays = approved(current_payments(spark, folder)).select("company_id")
+    pays = approved(current_payments(spark, folder)).select("company_id").distinct()
     return (loaded_companies(spark, folder).join(pays, "company_id", "left_anti")
             .select("company_name").distinct())
 

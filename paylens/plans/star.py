@@ -24,17 +24,16 @@ from paylens.sources.raw import read_raw
 DATABASE = "sales"
 STAR_TABLES = ("company", "user", "credit_card", "product", "transaction",
                "transaction_product", "credit_card_status")
+HISTORY = "credit_card_status_history"
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1)
 
 
 def _write(df: DataFrame, table: str, database: str) -> DataFrame:
-    name = catalog.save_table(df, database, table)
-    return df.sparkSession.table(name)
+    return catalog.save_table(df, database, table)
 
 
 def _quarantine(df: DataFrame, table: str, database: str) -> DataFrame:
-    name = catalog.save_table(df, f"{database}_quarantine", table)
-    return df.sparkSession.table(name)
+    return catalog.save_table(df, f"{database}_quarantine", table)
 
 
 def load_companies(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
@@ -99,32 +98,27 @@ def build_card_status(spark: SparkSession, folder: str, database: str = DATABASE
     return _write(status, "credit_card_status", database)
 
 
+def _stored_history(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """The status history: table ``credit_card_status_history``, else ``card_status_log``."""
+    if catalog.table_exists(spark, database, HISTORY):
+        return spark.table(catalog.qualified(database, HISTORY))
+    return read_raw(spark, folder, "card_status_log")
+
+
 def append_card_status_snapshot(spark: SparkSession, folder: str,
                                 as_of: _dt.datetime = DEFAULT_AS_OF,
                                 database: str = DATABASE) -> DataFrame:
     """Append a dated snapshot to the stored history and return the whole history.
 
-    The stored history is ``card_status_log``; the result is written as
-    ``credit_card_status_history``.  Stored rows are unchanged and new ids
-    continue after the stored maximum.  To keep appending to the written table
-    instead, use ``append_snapshot_to_table``.
+    Table ``credit_card_status_history`` is first filled from ``card_status_log``
+    if it does not exist.  Stored rows never change, and new ids continue after
+    the stored maximum, so every run adds one more snapshot.
     """
-    history = read_raw(spark, folder, "card_status_log")
-    snapshot = card_ops.status_snapshot(inputs.current_payments(spark, folder), history,
-                                        as_of)
-    return _write(history.unionByName(snapshot), "credit_card_status_history", database)
-
-
-def append_snapshot_to_table(spark: SparkSession, folder: str,
-                             as_of: _dt.datetime = DEFAULT_AS_OF,
-                             database: str = DATABASE) -> DataFrame:
-    """Append one more snapshot to table ``credit_card_status_history`` in place."""
-    table = catalog.qualified(database, "credit_card_status_history")
-    history = spark.table(table)
-    snapshot = card_ops.status_snapshot(inputs.current_payments(spark, folder), history,
-                                        as_of)
-    catalog.append_table(snapshot, database, "credit_card_status_history")
-    return spark.table(table)
+    if not catalog.table_exists(spark, database, HISTORY):
+        _write(read_raw(spark, folder, "card_status_log"), HISTORY, database)
+    history = _stored_history(spark, folder, database)
+    snapshot = card_ops.status_snapshot(inputs.current_payments(spark, folder), history, as_of)
+    return spark.table(catalog.append_table(snapshot, database, HISTORY))
 
 
 def load_star_schema(spark: SparkSession, folder: str, database: str = DATABASE
@@ -178,15 +172,15 @@ def cascade_delete_cards(spark: SparkSession, folder: str,
     """Delete cards and their status rows unless current payments still use them.
 
     Requested ids default to every loaded card whose holder is unknown.  Writes
-    the surviving ``credit_card``, ``credit_card_status_history`` (from the
-    stored ``card_status_log``) and ``credit_card_status`` tables, and returns
-    one row per requested id.
+    the surviving ``credit_card``, ``credit_card_status_history`` (filled from
+    ``card_status_log`` if it does not exist) and ``credit_card_status`` tables,
+    and returns one row per requested id.  The history of other cards stays.
     """
     cards = inputs.loaded_cards(spark, folder)
     # Read twice below (blocking counts, recomputed statuses): written once.
     payments = catalog.materialize(inputs.current_payments(spark, folder).select(
         "id", "credit_card_id", "timestamp", "declined"))
-    history = read_raw(spark, folder, "card_status_log")
+    history = _stored_history(spark, folder, database)
     if card_ids is None:
         requested = cards.filter(F.col("user_id").isNull()).select(
             F.col("id").alias("credit_card_id"))
@@ -214,8 +208,7 @@ def cascade_delete_cards(spark: SparkSession, folder: str,
     gone = report.filter("deleted").select("credit_card_id")
     kept_cards = cards.join(gone.withColumnRenamed("credit_card_id", "id"), "id", "left_anti")
     _write(kept_cards, "credit_card", database)
-    _write(history.join(gone, "credit_card_id", "left_anti"),
-           "credit_card_status_history", database)
+    _write(history.join(gone, "credit_card_id", "left_anti"), HISTORY, database)
     _write(card_ops.card_status_exactly(kept_cards, payments), "credit_card_status", database)
     return report
 

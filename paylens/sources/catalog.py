@@ -1,14 +1,14 @@
 """Catalog databases and tables: create, replace, append, list and count.
 
-Tables are written as Parquet with an explicit location under the session's
-warehouse directory, so re-running a job replaces a table even when a new
-session (with an empty in-memory catalog) finds the files of an earlier run.
+Tables are written as Parquet, each version in a folder of its own under the
+session's warehouse directory.  Re-running a job thus never deletes files that an
+earlier result still reads.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,26 +35,46 @@ def ensure_database(spark: SparkSession, database: str, root: str | None = None)
     return location
 
 
-def save_table(df: DataFrame, database: str, table: str, root: str | None = None) -> str:
-    """Write ``df`` as table ``database.table``, replacing an earlier version."""
+def _new_location(spark: SparkSession, database: str, table: str, root: str | None) -> str:
+    return f"{ensure_database(spark, database, root)}/{table}-{uuid.uuid4().hex}"
+
+
+def save_table(df: DataFrame, database: str, table: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``database.table`` and return what was written.
+
+    Each version has a folder of its own, and the table points to it only after
+    the write has succeeded.  Frames that read an earlier version keep working,
+    and loads that run at once do not disturb each other.  Old versions stay
+    until an operator removes them.
+    """
     spark = df.sparkSession
-    location = f"{ensure_database(spark, database, root)}/{table}"
+    location = _new_location(spark, database, table, root)
     name = qualified(database, table)
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return name
+    df.write.parquet(location)
+    written = spark.read.schema(df.schema).parquet(location)
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+    create = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'"
+    spark.sql(create)
+    if [(f.name, f.dataType) for f in spark.table(name).schema] != [
+            (f.name, f.dataType) for f in df.schema]:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # forgets the table, keeps its files
+        spark.sql(create)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    return written
 
 
 def append_table(df: DataFrame, database: str, table: str, root: str | None = None) -> str:
     """Append ``df`` to ``database.table``, creating the table on first use."""
-    spark = df.sparkSession
-    location = f"{ensure_database(spark, database, root)}/{table}"
     name = qualified(database, table)
-    df.write.mode("append").format("parquet").option("path", location).saveAsTable(name)
+    if table_exists(df.sparkSession, database, table):
+        df.write.insertInto(name)
+    else:
+        save_table(df, database, table, root)
     return name
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(qualified(database, table))
 
 
 def table_inventory(spark: SparkSession, database: str) -> DataFrame:
@@ -79,22 +99,16 @@ def table_inventory(spark: SparkSession, database: str) -> DataFrame:
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder for cutting lineage, from ``spark.checkpoint.dir``.
 
-    A cluster names it in its configuration.  Only a local session without the
-    setting gets a fresh temporary folder, since local disk is then shared by
-    every task.
+    Without the setting it is a folder in the warehouse, which every executor
+    reaches as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="paylens-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(
+            spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None)
+            or f"{warehouse_root(spark)}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -134,11 +148,10 @@ def create_tables(spark: SparkSession, database: str = "sales",
     Existing tables are left as they are.  Only the catalog's column list is
     read back, one row per column.
     """
-    location = ensure_database(spark, database, root)
     specs = ddl or STAR_TABLE_DDL
     for table, cols in specs.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({cols}) "
-                  f"USING parquet LOCATION '{location}/{table}'")
+                  f"USING parquet LOCATION '{_new_location(spark, database, table, root)}'")
     rows = [(t, c.name, c.dataType) for t in specs
             for c in spark.catalog.listColumns(qualified(database, t))]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")

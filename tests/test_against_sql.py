@@ -31,8 +31,14 @@ def _pairs():
     return out
 
 
+@pytest.fixture(scope="module", autouse=True)
+def _database(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS sales")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_sql(spark, data_dir, folder, job, sql):
     path = f"{data_dir}/{folder}"
+    spark.sql("DROP TABLE IF EXISTS sales.credit_card_status_history")  # kept between runs
     assert_same(job(spark, path), path, sql)

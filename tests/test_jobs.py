@@ -88,7 +88,7 @@ def test_snapshots_append_with_continuing_ids(spark, data_dir):
     n_log = spark.read.parquet(f"{path}/card_status_log.parquet").count()
     rows = first.count()
     top = first.agg(F.max("id")).first()[0]
-    second = star.append_snapshot_to_table(spark, path, dt.datetime(2025, 2, 1), "t_snap")
+    second = star.append_card_status_snapshot(spark, path, dt.datetime(2025, 2, 1), "t_snap")
     ids = [r.id for r in second.collect()]
     assert len(ids) == len(set(ids)) == rows + (rows - n_log)
     assert max(ids) == top + (rows - n_log)
