@@ -26,8 +26,8 @@ from paylens.llm.storage import chunks_of
 #: The published split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-ROWS_A_QUERY = 1_000_000
-CACHED_CHARS = 12_000_000
+ROWS_A_QUERY = 250_000
+CACHED_CHARS = 8_000_000
 LONG_PIECE = 256
 
 MERGE_TABLE_SQL = """
@@ -255,7 +255,7 @@ def encode_texts(df: DataFrame, rank_file: str | None = None, pattern: str = SPL
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks, pattern)
         for batch in batches:
-            for part in chunks_of(batch):
+            for part in chunks_of(batch, 1 << 21):
                 found = list(codec.encode_and_decode(part.column(1).to_pylist()))
                 ids = [f[0] for f in found]
                 yield pa.RecordBatch.from_arrays(
