@@ -121,8 +121,11 @@ def test_streaming_ingest_survives_restart(spark, data_dir):
     batches = {int(p.split("=")[1]) for p in os.listdir(store.versions.replace("file:", ""))
                if p.startswith("batch_id=")}
     assert batches == set(range(6))
-    kept, _ = feed.current_transactions(spark, store, dims)
+    kept, rejected = feed.current_transactions(spark, store, dims, source)
     assert_same(kept, path, star.LOAD_PAYMENTS_SQL)
+    star.load_payments(spark, path, "t_batch")
+    batch = spark.table("t_batch_quarantine.transaction")
+    assert rejected.exceptAll(batch).isEmpty() and batch.exceptAll(rejected).isEmpty()
     assert_same(feed.daily_sales(spark, store), path, stream_jobs.STREAMING_DAILY_SALES_SQL)
     assert_same(feed.company_totals(spark, store), path, stream_jobs.STREAMING_COMPANY_TOTALS_SQL)
     assert_same(feed.card_statuses(spark, store, dims), path, star.BUILD_CARD_STATUS_SQL)
@@ -130,7 +133,7 @@ def test_streaming_ingest_survives_restart(spark, data_dir):
     last = spark.read.parquet(files[-1])
     feed.process_batch(last, 5, store, dims, views)
     assert_same(feed.daily_sales(spark, store), path, stream_jobs.STREAMING_DAILY_SALES_SQL)
-    assert_same(feed.current_transactions(spark, store, dims)[0], path, star.LOAD_PAYMENTS_SQL)
+    assert_same(feed.current_transactions(spark, store, dims, source)[0], path, star.LOAD_PAYMENTS_SQL)
 
 
 def test_chart_data_jobs(spark, data_dir):
@@ -233,8 +236,8 @@ def test_streaming_corrections_retract_and_relabel(spark):
         [part] = [f for f in os.listdir(f"{staged}/out") if f.endswith(".parquet")]
         os.link(f"{staged}/out/{part}", os.path.join(source, f"part-{i}.parquet"))
         feed.run_ingest(spark, source, store, dims, ("daily", "companies", "statuses"),
-                        files_per_batch=1)
-        seen.append(feed.card_statuses(spark, store, dims).first().card_status)
+                        files_per_batch=1, after_batch=lambda: seen.append(
+                            feed.card_statuses(spark, store, dims).first().card_status))
     assert seen == ["Inactive", "Active", "Active"]
     daily = {r.day.isoformat(): (r.total_sales, r.n_payments)
              for r in feed.daily_sales(spark, store).collect()}
@@ -242,7 +245,7 @@ def test_streaming_corrections_retract_and_relabel(spark):
                      "2020-12-31": (decimal.Decimal("5.00"), 1)}
     [company] = feed.company_totals(spark, store).collect()
     assert (company.transactions_number, company.total_sales) == (2, decimal.Decimal("40.00"))
-    kept, _ = feed.current_transactions(spark, store, dims)
+    kept, _ = feed.current_transactions(spark, store, dims, source)
     assert {r.id: r.declined for r in kept.collect()} == {
         "P0": False, "P1": True, "P2": True, "P3": False}
 
@@ -261,3 +264,37 @@ def test_load_quarantine_reasons(spark, data_dir):
     assert parts and parts <= allowed
     rows = spark.table("t_reasons_quarantine.transaction").collect()
     assert all(r.row_key and r.row_json.startswith("{") for r in rows)
+
+
+def test_streaming_job_resumes_and_lists_every_tied_row(spark, data_dir):
+    from paylens.sources.raw import PAYMENTS
+
+    folder = tempfile.mkdtemp()
+    for name in ("companies", "users", "credit_cards"):
+        os.symlink(f"{data_dir}/odd/{name}.parquet", f"{folder}/{name}.parquet")
+    store, at = f"{tempfile.mkdtemp()}/store", dt.datetime(2021, 5, 1)
+
+    def arrive(*payments):  # made-up payments: id and product list
+        spark.createDataFrame(
+            [(i, None, None, None, None, None, at, None, False, p, at) for i, p in payments],
+            PAYMENTS).coalesce(1).write.mode("append").parquet(f"{folder}/payments.parquet")
+        return {r.id for r in stream_jobs.stream_payment_ingest(
+            spark, folder, "t_resume", store).collect()}
+
+    assert arrive(("P1", "1"), ("P2", "1"), ("P2", "2"), ("P2", "3")) == {"P1"}
+    assert spark.table("t_resume_quarantine.transaction").count() == 3
+    assert arrive(("P3", "1")) == {"P1", "P3"}
+    [second] = spark.read.parquet(f"{store}/versions").where("batch_id = 1").collect()
+    assert second.id == "P3"  # the first file was not read again
+
+
+def test_activity_tier_lists_idle_companies_on_request(spark, data_dir):
+    from paylens.plans import reports
+
+    path = f"{data_dir}/odd"
+    busy = reports.company_activity_tier(spark, path)
+    every = reports.company_activity_tier(spark, path, include_idle=True)
+    assert every.where("transactions_number > 0").exceptAll(busy).isEmpty()
+    idle = {r.company_id for r in every.where("transactions_number = 0 AND tier = '≤ 4'").collect()}
+    assert idle and idle == {r.company_id for r in reports.loaded_companies(spark, path).join(
+        busy, "company_id", "left_anti").collect()}
