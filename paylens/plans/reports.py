@@ -300,15 +300,19 @@ WHERE p.amount BETWEEN 100 AND 200
 """
 
 
-def company_activity_tier(spark: SparkSession, folder: str, threshold: int = 4
-                          ) -> DataFrame:
-    """Approved payment count per company, labelled above or not above ``threshold``."""
+def company_activity_tier(spark: SparkSession, folder: str, threshold: int = 4,
+                          include_idle: bool = False) -> DataFrame:
+    """Approved payment count per company, labelled above or not above ``threshold``.
+
+    Companies without approved payments appear, with a count of 0, only on request.
+    """
     counts = (approved(current_payments(spark, folder)).groupBy("company_id")
               .agg(F.count(F.lit(1)).alias("transactions_number")))
     tier = F.when(F.col("transactions_number") > threshold, F.lit(f"> {threshold}")
                   ).otherwise(F.lit(f"≤ {threshold}"))
     return (loaded_companies(spark, folder).select("company_id", "company_name")
-            .join(counts, "company_id")
+            .join(counts, "company_id", "left" if include_idle else "inner")
+            .fillna(0, ["transactions_number"])
             .select("company_id", "company_name", "transactions_number", tier.alias("tier")))
 
 

@@ -123,6 +123,32 @@ FROM q JOIN w ON q.country = w.country
 """
 
 
+def amount_outliers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The approved payments beyond the whiskers of their user country's box plot."""
+    amounts = materialize(analysis.approved_with_user(spark, folder).filter(
+        F.col("amount").isNotNull() & F.col("country").isNotNull())
+        .select("transaction_id", "country", "amount"))
+    value = F.col("amount").cast("double")
+    boxes = distribution.box_stats(amounts.select("country", value.alias("amount")), "amount",
+                                   ["country"]).select("country", "whisker_lo", "whisker_hi")
+    return (amounts.join(boxes, "country")
+            .filter((value < F.col("whisker_lo")) | (value > F.col("whisker_hi")))
+            .select("transaction_id", "country", "amount"))
+
+
+AMOUNT_OUTLIERS_BY_COUNTRY_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + """,
+amounts AS (
+  SELECT transaction_id, country, amount FROM payments_with_user
+  WHERE declined = false AND amount IS NOT NULL AND country IS NOT NULL),
+q AS (
+  SELECT country, quantile_cont(amount::DOUBLE, 0.25) AS q1,
+         quantile_cont(amount::DOUBLE, 0.75) AS q3
+  FROM amounts GROUP BY country)
+SELECT a.transaction_id, a.country, a.amount FROM amounts a JOIN q ON q.country = a.country
+WHERE a.amount::DOUBLE < q.q1 - 1.5 * (q.q3 - q.q1) OR a.amount::DOUBLE > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+
 def amount_density_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian KDE of approved amounts per country on 100 points (violin shape)."""
     amounts = materialize(_approved_amounts(spark, folder))
@@ -153,6 +179,33 @@ def amount_age_regression_by_country(spark: SparkSession, folder: str) -> DataFr
     return regression.grouped_regression(pwu, "age", "amount", ["country"])
 
 
+def amount_age_band_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user country: line of amount on age over all payments, with its 95% robust band."""
+    points = materialize(analysis.approved_with_user(spark, folder).filter(
+        F.col("country").isNotNull() & F.col("age").isNotNull() & F.col("amount").isNotNull())
+        .select("country", "age", "amount"))
+    return regression.line_band(points, "age", "amount", by=["country"])
+
+
+AMOUNT_AGE_BAND_BY_COUNTRY_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + """,
+points AS (
+  SELECT country, age::DOUBLE AS age, amount::DOUBLE AS amount FROM payments_with_user
+  WHERE declined = false AND country IS NOT NULL AND age IS NOT NULL AND amount IS NOT NULL),
+fit AS (
+  SELECT country, count(*) AS n, regr_slope(amount, age) AS b, regr_intercept(amount, age) AS a,
+         avg(age) AS xbar, regr_sxx(amount, age) AS sxx, min(age) AS lo, max(age) AS hi
+  FROM points GROUP BY country HAVING min(age) < max(age)),
+grid AS (
+  SELECT *, i::INTEGER AS step, lo + i * (hi - lo) / 99.0 AS x FROM fit, range(100) t(i)),
+bands AS (
+  SELECT g.country, g.step, g.x, g.a + g.b * g.x AS fit,
+         sqrt(sum(power(p.amount - (g.a + g.b * p.age), 2)
+                  * power(1.0 / g.n + (g.x - g.xbar) * (p.age - g.xbar) / g.sxx, 2))) AS se
+  FROM grid g JOIN points p ON p.country = g.country GROUP BY g.country, g.step, g.x, g.a, g.b)
+SELECT country, step AS i, x, fit, fit - 1.959964 * se AS lo, fit + 1.959964 * se AS hi FROM bands
+"""
+
+
 def _line_values(spark: SparkSession, folder: str) -> DataFrame:
     """Age, amount and price of approved line items, materialised once.
 
@@ -256,27 +309,19 @@ def approx_amount_quantiles_by_country(spark: SparkSession, folder: str,
                     F.col("_q")[2].alias("q3")))
 
 
-def approx_distinct_cards_by_company(spark: SparkSession, folder: str, rsd: float = 0.01,
-                                     exact_below: int = 150) -> DataFrame:
-    """Estimated distinct cards with approved payments per company (HyperLogLog++).
+def approx_distinct_cards_by_company(spark: SparkSession, folder: str, size_log2: int = 14
+                                     ) -> DataFrame:
+    """Estimated distinct cards with approved payments per company (theta sketch).
 
-    Companies whose estimate is small are recounted exactly from their own
-    rows, so counts up to about a hundred are exact; the rest stay within the
-    sketch's relative error.
+    A sketch keeps at least ``2 ** size_log2`` hashed cards.  Up to that many the
+    count is exact; beyond, its standard error is ``2 ** (-size_log2 / 2)``, below
+    1% by default.
     """
-    # Two narrow columns, written once: the sketch and the exact recount both
-    # read them instead of resolving payment versions twice.
-    pays = materialize(approved(current_payments(spark, folder))
-                       .filter(F.col("company_id").isNotNull()
-                               & F.col("credit_card_id").isNotNull())
-                       .select("company_id", "credit_card_id"))
-    est = pays.groupBy("company_id").agg(
-        F.approx_count_distinct("credit_card_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= exact_below).select("company_id")
-    exact = (pays.join(small, "company_id", "left_semi").groupBy("company_id")
-             .agg(F.count_distinct("credit_card_id").alias("_exact")))
-    return (est.join(exact, "company_id", "left")
-            .select("company_id", F.coalesce("_exact", "_est").cast("long").alias("n_cards")))
+    cards = F.theta_sketch_agg("credit_card_id", size_log2)
+    return (approved(current_payments(spark, folder))
+            .filter(F.col("company_id").isNotNull() & F.col("credit_card_id").isNotNull())
+            .groupBy("company_id")
+            .agg(F.theta_sketch_estimate(cards).cast("long").alias("n_cards")))
 
 
 def pair_grid(spark: SparkSession, folder: str, points: int = 200, cut: float = 3.0
