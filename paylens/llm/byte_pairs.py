@@ -29,6 +29,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 ROWS_A_QUERY = 250_000
 CACHED_CHARS = 8_000_000
 LONG_PIECE = 256
+#: A task that has learned more than this gives its codec's memory back at its end.
+KEPT_CHARS = 1_000_000
 
 MERGE_TABLE_SQL = """
 CREATE TABLE merges AS
@@ -230,7 +232,7 @@ class BytePairCodec:
                         for known in (self.ids, self.bytes))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(ranks: bytes, pattern: str) -> BytePairCodec:
     return BytePairCodec(ranks, pattern)
 
@@ -263,6 +265,9 @@ def encode_texts(df: DataFrame, rank_file: str | None = None, pattern: str = SPL
                      pa.array([len(i) // 4 for i in ids], pa.int64()),
                      pa.array([f[1] for f in found], pa.binary())],
                     [key, "ids", "n_tokens", "decoded"])
+        if codec.held > KEPT_CHARS:  # the worker process may go on with other work
+            _codec.cache_clear()
+            codec.db.close()
 
     kind = df.schema[key].dataType.simpleString()
     return df.select(F.col(key), F.col(text).cast("string").alias("text")).mapInArrow(

@@ -14,7 +14,7 @@ import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 
 _below = np.arange(129)
 _space = (_below == 32) | ((_below >= 9) & (_below <= 13))
