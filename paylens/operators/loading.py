@@ -49,13 +49,34 @@ def _row(columns: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def resolve_payment_versions(payments: DataFrame) -> DataFrame:
+def _payment_digest() -> Column:
+    """Two 64-bit hashes that tell different payment rows apart.
+
+    Hashing skips NULLs, so which columns are NULL is hashed as well.
+    """
+    body = [c for c in PAYMENT_COLUMNS if c != "id"]
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in body])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *body).alias(f"h{seed}") for seed in (1, 2)])
+
+
+def resolve_payment_versions(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per payment id: its latest row, ``_latest`` time and ``_settled``.
 
     ``_settled`` is false when different rows share the latest ``received_at``.
+    With ``columns`` only those are returned, and only they and a digest of the
+    whole row are shuffled: the digest tells whether rows differ elsewhere.
     """
-    body = [c for c in PAYMENT_COLUMNS if c != "id"]
     t = micros_since_epoch("received_at")
+    if columns is not None:
+        asked = [c for c in columns if c != "id"]
+        per_id = (payments.select("id", t.alias("_t"), _payment_digest().alias("_digest"), *asked)
+                  .groupBy("id").agg(
+                      F.max(F.struct("_t", "_digest", *asked)).alias("hi"),
+                      F.min(F.struct((-F.col("_t")).alias("_t"), "_digest")).alias("lo")))
+        return per_id.select("id", *[F.col("hi")[c].alias(c) for c in asked],
+                             F.col("hi._t").alias("_latest"),
+                             (F.col("hi._digest") == F.col("lo._digest")).alias("_settled"))
+    body = [c for c in PAYMENT_COLUMNS if c != "id"]
     per_id = payments.groupBy("id").agg(
         F.max(F.struct(t.alias("t"), _row(body).alias("row"))).alias("hi"),
         F.min(F.struct((-t).alias("t"), _row(body).alias("row"))).alias("lo"),

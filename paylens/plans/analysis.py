@@ -67,6 +67,10 @@ payments_with_user AS (
 USER_AGE_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + "SELECT * FROM user_age_years"
 
 
+# What ``with_user`` reads of a payment besides its id.
+USER_PAYMENT_COLUMNS = ["user_id", "amount", "declined", "timestamp"]
+
+
 def with_user(payments: DataFrame, users: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
               keep: list[str] | None = None) -> DataFrame:
     """Payments joined to their user: age, user country and the payment month."""
@@ -79,7 +83,8 @@ def with_user(payments: DataFrame, users: DataFrame, as_of: _dt.date = DEFAULT_A
 
 def payments_with_user(spark: SparkSession, folder: str) -> DataFrame:
     """Every current payment of a loaded user, with age, country and month."""
-    return with_user(current_payments(spark, folder), loaded_users(spark, folder))
+    return with_user(current_payments(spark, folder, USER_PAYMENT_COLUMNS),
+                     loaded_users(spark, folder))
 
 
 PAYMENTS_WITH_USER_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + "SELECT * FROM payments_with_user"
@@ -88,8 +93,8 @@ PAYMENTS_WITH_USER_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + "SELECT * FROM
 def line_items(spark: SparkSession, folder: str) -> DataFrame:
     """Approved payments with user data, one row per distinct product bought."""
     products = loaded_products(spark, folder)
-    pwu = approved(with_user(current_payments(spark, folder), loaded_users(spark, folder),
-                             keep=["product_ids"]))
+    payments = current_payments(spark, folder, [*USER_PAYMENT_COLUMNS, "product_ids"])
+    pwu = approved(with_user(payments, loaded_users(spark, folder), keep=["product_ids"]))
     items = listed_products(pwu, products, id_col="transaction_id",
                             keep=["user_id", "amount", "age", "country"])
     prices = products.select(F.col("id").alias("product_id"), "price")

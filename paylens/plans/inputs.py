@@ -85,8 +85,24 @@ def payments_with_quarantine(spark: SparkSession, folder: Source,
     )
 
 
-def current_payments(spark: SparkSession, folder: Source) -> DataFrame:
-    return payments_with_quarantine(spark, folder)[0]
+def current_payments(spark: SparkSession, folder: Source, columns: list[str] | None = None
+                     ) -> DataFrame:
+    """Current payments, with ``id`` and the named ``columns`` only where these are given.
+
+    Naming the columns keeps the others out of the shuffle that resolves versions.
+    """
+    if columns is None:
+        return payments_with_quarantine(spark, folder)[0]
+    if isinstance(folder, StarTables):
+        return folder.table(spark, "transaction").select("id", *columns)
+    raw = read_raw(spark, folder, "payments")
+    return loading.current_payments_of(
+        raw,
+        loaded_cards(spark, folder).select("id"),
+        loaded_companies(spark, folder).select("company_id"),
+        loaded_users(spark, folder).select("id"),
+        loading.resolve_payment_versions(raw, columns),
+    )[0]
 
 
 def approved(payments: DataFrame) -> DataFrame:
@@ -94,6 +110,11 @@ def approved(payments: DataFrame) -> DataFrame:
     return payments.filter(F.col("declined") == F.lit(False))
 
 
+def approved_payments(spark: SparkSession, folder: Source, *columns: str) -> DataFrame:
+    """``id``, ``columns`` and ``declined`` of the approved current payments."""
+    return approved(current_payments(spark, folder, [*columns, "declined"]))
+
+
 # DuckDB statement of the loaded tables and current payments.  Ends inside a
 # WITH clause so a query can append ", name AS (...)" or a final SELECT.
 LOADED_TABLES_SQL = r"""

@@ -19,8 +19,8 @@ from paylens.functions.columns import round_mean_2, same_text_ci_ai
 from paylens.operators import cards as card_ops
 from paylens.operators.bridge import payment_products
 from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, approved,
-                                  current_payments, loaded_cards, loaded_companies,
-                                  loaded_products, loaded_users)
+                                  approved_payments, current_payments, loaded_cards,
+                                  loaded_companies, loaded_products, loaded_users)
 from paylens.sources.catalog import materialize
 from paylens.sources.raw import read_raw
 
@@ -31,7 +31,7 @@ PAYMENT_OUTPUT = ["id", "credit_card_id", "company_id", "user_id", "lat", "longi
 
 def avg_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Mean approved amount per company country, half up to 2 places."""
-    pays = approved(current_payments(spark, folder)).select("company_id", "amount")
+    pays = approved_payments(spark, folder, "company_id", "amount").select("company_id", "amount")
     return (pays.join(loaded_companies(spark, folder).select("company_id", "country"),
                       "company_id")
             .groupBy("country")
@@ -47,7 +47,7 @@ GROUP BY c.country
 
 def _companies_with_approved(spark: SparkSession, folder: str) -> DataFrame:
     # Distinct first: a busy company would otherwise fill one task of the join.
-    pays = approved(current_payments(spark, folder)).select("company_id").distinct()
+    pays = approved_payments(spark, folder, "company_id").select("company_id").distinct()
     return loaded_companies(spark, folder).join(pays, "company_id", "left_semi")
 
 
@@ -90,7 +90,7 @@ WHERE contains(lower(country), lower('GER'))
 
 def top_companies(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
     """The ``k`` companies with the highest mean approved amount (ties: smaller id)."""
-    pays = (approved(current_payments(spark, folder))
+    pays = (approved_payments(spark, folder, "company_id", "amount")
             .filter(F.col("company_id").isNotNull() & F.col("amount").isNotNull()))
     means = pays.groupBy("company_id").agg(F.avg("amount").alias("average_sales"))
     return (means.join(loaded_companies(spark, folder).select("company_id", "company_name"),
@@ -135,7 +135,7 @@ def companies_above_average(spark: SparkSession, folder: str) -> DataFrame:
     One sum and count per company is written once; the overall mean follows from these.
     """
     totals = materialize(
-        approved(current_payments(spark, folder)).filter(F.col("amount").isNotNull())
+        approved_payments(spark, folder, "company_id", "amount").filter(F.col("amount").isNotNull())
         .groupBy("company_id").agg(F.sum("amount").alias("company_transactions_total"),
                                    F.count("amount").alias("_payments")))
     overall = totals.agg(round_mean_2(
@@ -166,7 +166,8 @@ def idle_companies_not_in(spark: SparkSession, folder: str) -> DataFrame:
     NULL company among approved payments empties the result.  Written as an
     anti join plus a scalar NULL flag instead of a null-aware broadcast of S.
     """
-    pays = materialize(approved(current_payments(spark, folder)).select("company_id").distinct())
+    pays = materialize(approved_payments(spark, folder, "company_id")
+                       .select("company_id").distinct())
     has_null = pays.agg(F.max(F.col("company_id").isNull().cast("int"))).scalar()
     return (loaded_companies(spark, folder)
             .join(pays, "company_id", "left_anti")
@@ -182,7 +183,7 @@ WHERE company_id NOT IN (SELECT company_id FROM approved_payments)
 
 def idle_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Company names with no approved payment (``NOT EXISTS``; NULL ids change nothing)."""
-    pays = approved(current_payments(spark, folder)).select("company_id").distinct()
+    pays = approved_payments(spark, folder, "company_id").select("company_id").distinct()
     return (loaded_companies(spark, folder).join(pays, "company_id", "left_anti")
             .select("company_name").distinct())
 
@@ -195,7 +196,8 @@ WHERE NOT EXISTS (SELECT 1 FROM approved_payments p WHERE p.company_id = c.compa
 
 def top_sales_days(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` calendar days with the highest approved revenue (ties: earlier day)."""
-    pays = approved(current_payments(spark, folder)).filter(F.col("timestamp").isNotNull())
+    pays = (approved_payments(spark, folder, "timestamp", "amount")
+            .filter(F.col("timestamp").isNotNull()))
     return (pays.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.sum("amount").alias("total_sales"))
             .orderBy(F.col("total_sales").desc_nulls_last(), F.col("day").asc())
@@ -240,7 +242,7 @@ def peer_transactions(spark: SparkSession, folder: str, name: str = DEFAULT_COMP
     Current payment ids are unique and a company id has one country, so the
     join yields each ``(country, transaction_id)`` once without a distinct.
     """
-    pays = current_payments(spark, folder).select("id", "company_id")
+    pays = current_payments(spark, folder, ["company_id"])
     return (pays.join(_peer_companies(spark, folder, name), "company_id")
             .select("country", F.col("id").alias("transaction_id")))
 
@@ -265,7 +267,7 @@ def peer_transaction_ids(spark: SparkSession, folder: str,
                          name: str = DEFAULT_COMPANY_NAME) -> DataFrame:
     """Ids of the peer payments, found with two semi joins instead of a join."""
     peers = _peer_companies(spark, folder, name).select("company_id")
-    return (current_payments(spark, folder).select("id", "company_id")
+    return (current_payments(spark, folder, ["company_id"])
             .join(peers, "company_id", "left_semi")
             .select(F.col("id").alias("transaction_id")))
 
@@ -282,7 +284,7 @@ DEFAULT_DATES = (_dt.date(2021, 4, 29), _dt.date(2021, 7, 20), _dt.date(2022, 3,
 def amounts_on_dates(spark: SparkSession, folder: str, lo: float = 100, hi: float = 200,
                      dates: tuple[_dt.date, ...] = DEFAULT_DATES) -> DataFrame:
     """Approved payments with ``lo <= amount <= hi`` on the given dates, with company."""
-    pays = (approved(current_payments(spark, folder))
+    pays = (approved_payments(spark, folder, "company_id", "timestamp", "amount")
             .filter(F.col("amount").between(F.lit(lo), F.lit(hi)))
             .filter(F.to_date("timestamp").isin(list(dates))))
     companies = loaded_companies(spark, folder).select("company_id", "company_name",
@@ -306,7 +308,7 @@ def company_activity_tier(spark: SparkSession, folder: str, threshold: int = 4,
 
     Companies without approved payments appear, with a count of 0, only on request.
     """
-    counts = (approved(current_payments(spark, folder)).groupBy("company_id")
+    counts = (approved_payments(spark, folder, "company_id").groupBy("company_id")
               .agg(F.count(F.lit(1)).alias("transactions_number")))
     tier = F.when(F.col("transactions_number") > threshold, F.lit(f"> {threshold}")
                   ).otherwise(F.lit(f"≤ {threshold}"))
@@ -326,7 +328,7 @@ GROUP BY c.company_id, c.company_name
 
 def heavy_user_counts(spark: SparkSession, folder: str, more_than: int = 30) -> DataFrame:
     """Users with more than ``more_than`` payments, declined included."""
-    return (current_payments(spark, folder).filter(F.col("user_id").isNotNull())
+    return (current_payments(spark, folder, ["user_id"]).filter(F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions_count"))
             .filter(F.col("transactions_count") > more_than))
 
@@ -358,7 +360,7 @@ def avg_amount_by_card(spark: SparkSession, folder: str, name: str = DEFAULT_COM
                  .filter(same_text_ci_ai("company_name", name))
                  .select("company_id", "company_name"))
     cards = loaded_cards(spark, folder).select(F.col("id").alias("credit_card_id"), "iban")
-    pays = current_payments(spark, folder).select("company_id", "credit_card_id", "amount")
+    pays = current_payments(spark, folder, ["company_id", "credit_card_id", "amount"]).drop("id")
     return (pays.join(companies, "company_id").join(cards, "credit_card_id")
             .groupBy("company_id", "credit_card_id", "company_name", "iban")
             .agg(round_mean_2(F.avg("amount")).alias("avg_amount"))
@@ -378,7 +380,7 @@ GROUP BY 1, 2, 3, 4
 
 def distinct_payment_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Each company id seen in current payments once, with its name."""
-    ids = (current_payments(spark, folder).select("company_id")
+    ids = (current_payments(spark, folder, ["company_id"]).select("company_id")
            .filter(F.col("company_id").isNotNull()).distinct())
     return ids.join(loaded_companies(spark, folder).select("company_id", "company_name"),
                     "company_id", "left")
@@ -418,7 +420,8 @@ GROUP BY country
 
 def latest_payments_per_card(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Each card's ``n`` most recent payments; ties share a rank, so more can remain."""
-    return card_ops.latest_per_card(current_payments(spark, folder), n).select(
+    pays = current_payments(spark, folder, ["credit_card_id", "timestamp", "declined"])
+    return card_ops.latest_per_card(pays, n).select(
         "id", "credit_card_id", "timestamp", "declined",
         F.col("transaction_rank").cast("int").alias("transaction_rank"))
 
@@ -434,7 +437,8 @@ SELECT * FROM ranked WHERE transaction_rank <= 3
 
 
 def _bridge(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_products(current_payments(spark, folder), loaded_products(spark, folder))
+    return payment_products(current_payments(spark, folder, ["product_ids"]),
+                            loaded_products(spark, folder))
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,7 +481,7 @@ FROM card_status_log
 
 def monthly_company_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Approved revenue and payment count per company and calendar month (years apart)."""
-    pays = (approved(current_payments(spark, folder))
+    pays = (approved_payments(spark, folder, "company_id", "timestamp", "amount")
             .filter(F.col("company_id").isNotNull() & F.col("timestamp").isNotNull()))
     return (pays.groupBy("company_id", F.trunc("timestamp", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("total_sales")))

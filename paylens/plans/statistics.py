@@ -16,8 +16,8 @@ from paylens.operators import correlation, distribution, regression
 from paylens.operators.normality import shapiro_wilk
 from paylens.plans import analysis
 from paylens.plans.analysis import LINE_ITEMS_STEP_SQL, USER_AGE_STEP_SQL
-from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL, approved,
-                                  current_payments)
+from paylens.plans.inputs import (LOADED_TABLES_SQL, PRODUCTS_AND_BRIDGE_SQL,
+                                  approved_payments)
 from paylens.sources.catalog import materialize
 
 VARIABLES = ["age", "amount", "price"]
@@ -318,7 +318,7 @@ def approx_distinct_cards_by_company(spark: SparkSession, folder: str, size_log2
     1% by default.
     """
     cards = F.theta_sketch_agg("credit_card_id", size_log2)
-    return (approved(current_payments(spark, folder))
+    return (approved_payments(spark, folder, "company_id", "credit_card_id")
             .filter(F.col("company_id").isNotNull() & F.col("credit_card_id").isNotNull())
             .groupBy("company_id")
             .agg(F.theta_sketch_estimate(cards).cast("long").alias("n_cards")))

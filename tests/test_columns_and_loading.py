@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paylens.functions import columns as C
 from paylens.operators import bridge, cards, loading
 from paylens.operators.ordering import continue_ids
+from paylens.plans import reports
 from paylens.sources.raw import PAYMENTS
 
 
@@ -213,3 +214,36 @@ def test_number_rows_with_tied_keys(spark):
     assert numbers == list(range(1, 3001))
     by_number = sorted(got, key=lambda r: r.row_no)
     assert [r.k for r in by_number] == sorted(r[0] for r in rows)
+
+
+def test_asked_columns_settle_like_whole_rows(spark):
+    """Rows that differ only in a column not asked for, or by a microsecond, still conflict."""
+    day = "TIMESTAMP_NTZ '2024-05-01 10:00:00'"
+    later = "TIMESTAMP_NTZ '2024-05-02 10:00:00'"
+    row = "'{id}', {card}, {company}, 1L, 1.5BD, 2.5BD, {at}, 9.99BD, false, '1,2', {seen}"
+    rows = [dict(id="copy"), dict(id="copy"),
+            dict(id="newer", company="'b-9'"), dict(id="newer", seen=later),
+            dict(id="other", card="'c-2'"), dict(id="other"),
+            dict(id="null moves", card="NULL", company="'x'"),
+            dict(id="null moves", card="'x'", company="NULL"),
+            dict(id="null text", card="'null'"), dict(id="null text", card="NULL"),
+            dict(id="microsecond", at="TIMESTAMP_NTZ '2024-05-01 10:00:00.000001'"),
+            dict(id="microsecond")]
+    base = dict(card="'c-1'", company="'b-1'", at=day, seen=day)
+    values = ", ".join("(" + row.format(**(base | r)) + ")" for r in rows)
+    names = ", ".join([*loading.PAYMENT_COLUMNS, "received_at"])
+    feed = spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
+    whole = loading.resolve_payment_versions(feed)
+    slim = loading.resolve_payment_versions(feed, ["company_id"])
+    assert slim.columns == ["id", "company_id", "_latest", "_settled"]
+    settled = {r.id: r._settled for r in slim.collect()}
+    assert settled == {r.id: r._settled for r in whole.collect()}
+    assert {k for k, v in settled.items() if v} == {"copy", "newer"}
+    assert slim.filter("id = 'newer'").first().company_id == "b-1"
+
+
+def test_reports_leave_unused_payment_columns_out_of_the_shuffle(spark, data_dir):
+    plan = reports.avg_sales_by_country(spark, f"{data_dir}/sf0.001")
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    resolving = [line for line in text.splitlines() if "Aggregate [id#" in line and "max(" in line]
+    assert resolving and not any("longitude" in line or "product_ids" in line for line in resolving)
