@@ -46,11 +46,13 @@ def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by rule, else by its host's reputation.
 
-    A page was made from the document that the last number of its path names;
-    it counts as bad when that document is labelled as of low quality.
+    A page was made from the document whose number begins the last part of its
+    path, with or without a closing slash; it counts as bad when that document
+    is labelled as of low quality.
     """
+    path = urls.host_and_path()[1]
     pages = table(spark, folder, "pages").select(
-        "page_id", "url", F.expr(r"try_cast(regexp_extract(url, '/(\\d+)[^/]*$', 1) AS BIGINT)")
+        "page_id", "url", F.regexp_extract(path, r"/(\d+)[^/]*/*$", 1).try_cast("long")
         .alias("doc_id"))
     outcome = stored(table(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
                      .agg((1 - F.min("quality")).alias("bad")), "outcomes")
