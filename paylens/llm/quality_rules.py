@@ -79,17 +79,16 @@ def ngram_buckets(text: Column) -> Column:
                              lambda t: F.xxhash64(t)), both)
 
 
-def bucket_weights(docs: DataFrame, labels: DataFrame, most: int = 20_000,
-                   key: str = "doc_id", text: str = "text", label: str = "quality") -> list[float]:
+def bucket_weights(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
+                   text: str = "text", label: str = "quality") -> list[float]:
     """Log-ratio per bucket between the multinomials of trusted documents and of the raw corpus.
 
-    Trusted are at most ``most`` documents with label 1 outside the held-out
-    fold; the raw corpus is every document.  One row per bucket reaches the driver.
+    Trusted are all documents with label 1 outside the held-out fold; the raw
+    corpus is every document.  One row per bucket reaches the driver.
     """
     trusted = stored(
         labels.where((F.col(label) == 1) & F.col(key).isNotNull() & ~held_out(key))
-        .groupBy(key).agg(F.lit(1).alias("trusted"))
-        .orderBy(F.xxhash64(key)).limit(most), "trusted")
+        .groupBy(key).agg(F.lit(1).alias("trusted")), "trusted")
     rows = attach(docs.select(F.col(key), F.col(text).alias("text")), trusted, [key])
     counts = (rows.select("trusted", F.explode(ngram_buckets(F.col("text"))).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
