@@ -39,10 +39,12 @@ def _around(own: Column, place: Column, reach: int) -> Column:
 
 def passage_anchors(benchmark: DataFrame, docs: DataFrame, window: int, key: str, text: str,
                     doc_text: str) -> DataFrame:
-    """The rarest term of each window of each item: ``term, item, length, around``.
+    """The rarest term of each window of each item: ``term, item, length, around, words``.
 
-    Frequencies are counted over all ``docs``.  A window with a term that no
-    document has cannot occur and is left out.
+    Frequencies are counted over all ``docs``, and terms that no document has
+    are passed over: the other words of such a window can still stand together.
+    Only an item of a single window cannot be met without all its terms and is
+    left out.  ``words`` counts the different terms in ``around``.
     """
     items = stored(benchmark.select(F.col(key).cast("string").alias("item"), terms(text).alias("own"))
                    .where("size(own) > 0 AND item IS NOT NULL").distinct(), "items")
@@ -51,17 +53,19 @@ def passage_anchors(benchmark: DataFrame, docs: DataFrame, window: int, key: str
                             "inner").groupBy("term").agg(F.count(F.lit(1)).alias("n")), "counts")
     places = attach(items.select("item", F.size("own").alias("length"), F.hash("own").alias("same"),
                                  F.posexplode("own").alias("place", "term")), counted, ["term"])
-    # The window that begins at each place: its rarest term, if all its terms occur.
+    # The window that begins at each place: its rarest term that occurs, and whether all do.
     ahead = Window.partitionBy("item", "same").orderBy("place").rowsBetween(0, window - 1)
-    rarest = (places.withColumn("best", F.min(F.struct(
-                  F.coalesce("n", F.lit(0)).alias("n"), "place", "term")).over(ahead))
+    rarest = (places.withColumn("best", F.min(F.when(
+                  F.col("n").isNotNull(), F.struct("n", "place", "term"))).over(ahead))
+              .withColumn("whole", F.min(F.col("n").isNotNull()).over(ahead))
               .where((F.col("place") == 0) | (F.col("place") + window <= F.col("length")))
-              .where("best.n > 0")
+              .where(F.col("best").isNotNull() & (F.col("whole") | (F.col("length") > window)))
               .select("item", "same", "length", "best.place", "best.term").distinct())
     return stored(
         rarest.join(items.withColumn("same", F.hash("own")), ["item", "same"])
         .select("term", "item", "length",
-                _around(F.col("own"), F.col("place") + 1, window - 1).alias("around")), "anchors")
+                _around(F.col("own"), F.col("place") + 1, window - 1).alias("around"))
+        .withColumn("words", F.size(F.array_distinct(F.array_compact("around")))), "anchors")
 
 
 def _run(own: Column, other: Column, window: int) -> tuple[Column, Column]:
@@ -82,8 +86,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
     A passage is ``window`` consecutive words of an item, or a shorter item as a
     whole.  ``n_hit`` counts document words inside any passage, ``items`` are
     the items with one, and ``contaminated`` means that at least one word in
-    ``share`` is hit.  ``near_items`` are the items of which as many different
-    words as a passage has stand, in any order, around the same rare word.
+    ``share`` is hit.  ``near_items`` are the items of which ``window`` different
+    words, or all if there are fewer, stand in any order around the same rare word.
     Null and empty texts have no words.
     """
     anchors = passage_anchors(benchmark, docs, window, item_key, item_text, text)
@@ -107,7 +111,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
                      (F.col("place") + after).alias("last"),
                      (before + after + 1 >= least).alias("exact"),
                      (F.size(F.array_intersect(F.array_compact("near"), F.array_compact("around")))
-                      >= least).alias("close"))
+                      >= F.least(F.col("words"), F.lit(window))).alias("close"))
              .where("exact OR close"))
     hits = found.groupBy("row").agg(
         F.sort_array(F.collect_set(F.when(F.col("exact"), F.struct("first", "last")))).alias("runs"),

@@ -103,6 +103,17 @@ def test_contamination_matches_a_plain_search(spark, data_dir, documents, odd_te
     assert phrases.contamination(documents(texts).limit(0), benchmark).count() == 0
 
 
+def test_near_items_despite_unknown_and_repeated_words(spark, documents):
+    words = [f"w{k}" for k in range(24)]
+    items = [(1, " ".join(words[:12] + ["unseen"] + words[12:])), (2, "red fish blue fish"),
+             (3, "red unseen")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents([" ".join(words), "blue fish red", "red fish"])
+    found = {r.doc_id: (r.n_hit, list(r.near_items))
+             for r in phrases.contamination(docs, benchmark).collect()}
+    assert found == {0: (0, ["1"]), 1: (0, ["2"]), 2: (0, [])}
+
+
 @pytest.mark.parametrize("job,label,least", [
     (jobs.toxicity_predictions, "toxic", 0.93), (jobs.quality_predictions, "quality", 0.94)])
 def test_classifiers_on_the_held_out_fold(spark, data_dir, job, label, least):
