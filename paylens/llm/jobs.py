@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of Parquet tables, each returning one row per document or page.
 
-Tables: ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic),
+Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 """
 
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import (byte_pairs, near, phrases, quality_net, quality_rules, secrets,
-                         token_counts, toxicity, urls, warc)
+from paylens.llm import (byte_pairs, filter_audit, language, merkle, near, phrases, quality_net,
+                         quality_rules, secrets, token_counts, toxicity, urls, warc)
 from paylens.llm.labels import held_out
 from paylens.llm.storage import attach, stored
 
@@ -109,3 +109,29 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"),
+                                      table(spark, folder, "labels"))
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents, and whether it detects lower-cased copies of a third of them."""
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    found = merkle.manifest(table(spark, folder, "documents"),
+                            ["doc_id", "source", "lang", "n_chars", "text"], found={"text": altered})
+    beside = F.array_join(F.zip_with("left", "right", lambda a, b: F.concat(a, b)), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+                        "folded_root", "verified")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, and whether it is in the fold never trained on."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", language.in_test_fold().alias("held_out"),
+                        language.language(language.train(docs)).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
+                        "found.ambiguous")
