@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -20,21 +21,19 @@ BATCH_BYTES = 1 << 18
 CACHED_PIECES = 1_000_000
 #: Letters and digits, then ASCII punctuation but for the apostrophe, up to the end.
 WORD_AND_TAIL = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]*)")
+#: A published split pattern that drops white space and keeps words and punctuation apart.
+APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 @lru_cache(maxsize=2)
-def _counter(definition: str) -> PieceCounter:
-    return PieceCounter(definition)
+def _counter(definition: str) -> TextCounter:
+    steps = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    apart = steps[0].get("pattern") == {"Regex": APART} and steps[0].get("invert")
+    return (PieceCounter if apart else TextCounter)(definition)
 
 
-class PieceCounter:
-    """Counts tokens of texts cut at spaces and line feeds.
-
-    The tokenizer must ignore case, drop white space, and never let a token reach
-    over it or from a word into punctuation; then the count of a text is the sum
-    over its pieces.  Each distinct piece is
-    encoded once, many to a string: calls to the tokenizer are balanced by size.
-    """
+class TextCounter:
+    """Counts tokens of whole texts, many to a call, for any tokenizer."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -43,6 +42,35 @@ class PieceCounter:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        """Token counts of texts, encoded in batches of about BATCH_BYTES."""
+        out: list[int] = []
+        sizes = np.cumsum([len(t or "") for t in texts])
+        while len(out) < len(texts):
+            a = len(out)
+            b = max(a + 1, int(np.searchsorted(sizes, (sizes[a - 1] if a else 0) + BATCH_BYTES)))
+            batch = [t or "" for t in texts[a:b]]
+            out += map(len, self.tokenizer.encode_batch(batch, add_special_tokens=False))
+        return out
+
+
+def stands_alone(word: str) -> bool:
+    """Whether a word stays one of letters and digits in lower case, in every Unicode version."""
+    return word.isascii() or (max(word) < "\u0250" and word.lower().isalnum())
+
+
+class PieceCounter(TextCounter):
+    """Counts tokens of texts cut at spaces and line feeds, for tokenizers that split by ``APART``.
+
+    No token reaches over white space or from a word into punctuation, so the
+    count of a text is the sum over its pieces, and a long text needs no more
+    memory than its parts.  Each distinct piece is encoded once, many to a
+    string: calls to the tokenizer are balanced by size.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
         self.known: dict[str, int] = {"": 0}
 
     def learn(self, pieces: list[str]) -> None:
@@ -63,9 +91,9 @@ class PieceCounter:
         if len(self.known) > CACHED_PIECES:
             self.known = {"": 0}
         new = set().union(*split).difference(self.known)
-        # A word and the punctuation after it are tokens apart, and case is dropped.
+        # A word and the punctuation after it are tokens apart.  ASCII case makes no difference.
         parts = {p: (m[1].lower() if m[1].isascii() else m[1], m[2])
-                 for p in new if (m := WORD_AND_TAIL.fullmatch(p))}
+                 for p in new if (m := WORD_AND_TAIL.fullmatch(p)) and stands_alone(m[1])}
         words = (new.difference(parts).union(*parts.values())).difference(self.known)
         if words:
             self.learn(sorted(words))
