@@ -60,40 +60,55 @@ FROM {parents} w, LATERAL variant_explode(w.v) e
 _VALUES = """
 SELECT rec_id, path, 'value' AS kind, depth, schema_of_variant(v) AS type,
        CASE WHEN schema_of_variant(v) = 'STRING' THEN variant_get(v, '$', 'string')
-            WHEN schema_of_variant(v) = 'VOID' THEN NULL
-            WHEN schema_of_variant(v) LIKE 'DECIMAL%' OR schema_of_variant(v) IN ('DOUBLE', 'FLOAT')
-              THEN CAST(try_variant_get(v, '$', 'double') AS STRING)
-            ELSE to_json(v) END AS raw,
-       try_variant_get(v, '$', 'double') AS json_number
+            WHEN schema_of_variant(v) = 'BOOLEAN' THEN to_json(v) END AS raw
 FROM {level} WHERE NOT (schema_of_variant(v) LIKE 'ARRAY%' OR schema_of_variant(v) LIKE 'OBJECT%')
 UNION ALL
-SELECT rec_id, path, 'key', depth, 'STRING', name, CAST(NULL AS DOUBLE)
+SELECT rec_id, path, 'key', depth, 'STRING', name
 FROM {level} WHERE name IS NOT NULL
 """
 
 
+NUMBER_MARK = "\ue000"  # a private character
+
+
+def numbers_as_text(payload: Column) -> Column:
+    """JSON text with every number in quotes behind ``NUMBER_MARK``, so that parsing keeps its spelling.
+
+    Escapes give way to control characters, which JSON text can't hold; every
+    second part between quotes then stands outside strings.
+    """
+    plain = F.replace(F.replace(payload, F.lit("\\\\"), F.lit("\1")), F.lit('\\"'), F.lit("\2"))
+    parts = F.transform(F.split(plain, '"', -1), lambda part, i: F.when(i % 2 == 1, part).otherwise(
+        F.regexp_replace(part, r"-?[0-9][0-9.eE+-]*", f'"{NUMBER_MARK}$0"')))
+    joined = F.array_join(parts, '"')
+    return F.replace(F.replace(joined, F.lit("\2"), F.lit('\\"')), F.lit("\1"), F.lit("\\\\"))
+
+
 def leaves(df: DataFrame, rec_id: str = "rec_id", payload: str = "payload") -> DataFrame:
     """``rec_id, path, kind, depth, raw, number, is_numeric`` for every leaf and key.
 
-    NULL or invalid JSON gives no rows.  Numbers are themselves, booleans 1 and
+    NULL or invalid JSON gives no rows.  ``raw`` is a string or a number as the
+    payload spells it.  Numbers are themselves, booleans 1 and
     0, strings (and keys) are read with ``python_float``; JSON null and other
     text are not numeric.  Each level is written before the next is expanded, so
     neither the depth nor the number of values is limited.
     """
     spark = df.sparkSession
     parents = df.select(F.col(rec_id).alias("rec_id"), F.lit("$").alias("path"),
-                        F.lit(0).alias("depth"), F.try_parse_json(payload).alias("v")
-                        ).where("v IS NOT NULL")
+                        F.lit(0).alias("depth"), F.when(
+        F.try_parse_json(payload).isNotNull(),
+        F.try_parse_json(numbers_as_text(F.col(payload)))).alias("v")).where("v IS NOT NULL")
     levels = []
     while not levels or not parents.isEmpty():
         parents = materialize(spark.sql(_CHILDREN, parents=parents))
         levels.append(spark.sql(_VALUES, level=parents))
     flat = union_all(levels)
     typ = F.col("type")
+    marked = (F.col("kind") == "value") & F.col("raw").startswith(NUMBER_MARK)
+    text = F.when(marked, F.substr("raw", F.lit(2))).otherwise(F.col("raw"))
     number = (F.when(typ == "BOOLEAN", F.when(F.col("raw") == "true", 1.0).otherwise(0.0))
-              .when(typ == "STRING", python_float(F.col("raw")))
-              .when(typ == "VOID", F.lit(None))
-              .otherwise(F.col("json_number")))
-    return flat.select(F.col("rec_id"), "path", "kind", F.col("depth").cast("int"), "raw",
+              .when(marked, text.try_cast("double"))
+              .when(typ == "STRING", python_float(F.col("raw"))))
+    return flat.select(F.col("rec_id"), "path", "kind", F.col("depth").cast("int"), text.alias("raw"),
                        number.cast("double").alias("number"),
                        number.isNotNull().alias("is_numeric"))

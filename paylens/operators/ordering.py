@@ -51,3 +51,24 @@ def continue_ids(df: DataFrame, order_by: list[str], start_after: Column, name:
     numbered = number_rows(df, order_by, "_row_no")
     return numbered.withColumn(name, (start_after + F.col("_row_no")).cast("long")).drop(
         "_row_no")
+
+
+def with_previous(df: DataFrame, group: str, order_by: list[str], columns: list[str],
+                  name: str = "previous", block: int = 100_000) -> DataFrame:
+    """Add ``name``: a struct of the ``columns`` of the row before, within the same ``group``.
+
+    It is null on a group's first row.  Rows are numbered in one global order and
+    compared in blocks of it, each with the last row of the block before, so a
+    group of any size spreads over tasks.
+    """
+    numbered = number_rows(df, [group, *order_by], "_row_no")
+    own = F.floor(F.col("_row_no") / block)
+    ends = F.col("_row_no") % block == block - 1
+    before = F.lag(F.struct(F.col(group).alias("_group"), *columns)).over(
+        Window.partitionBy("_block").orderBy("_row_no"))
+    return (numbered.withColumn("_block", F.explode(F.when(ends, F.array(own, own + 1))
+                                                    .otherwise(F.array(own))))
+            .withColumn("_before", before).where(F.col("_block") == own)
+            .withColumn(name, F.when(F.col("_before._group") == F.col(group),
+                                     F.struct(*[F.col(f"_before.{c}").alias(c) for c in columns])))
+            .drop("_row_no", "_block", "_before"))

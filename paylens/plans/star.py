@@ -98,24 +98,51 @@ def build_card_status(spark: SparkSession, folder: str, database: str = DATABASE
     return _write(status, "credit_card_status", database)
 
 
+def _histories(spark: SparkSession, database: str) -> dict[str, str]:
+    """Where the status history of each source lies; ``""`` is the source the table shows now."""
+    if not catalog.table_exists(spark, database, HISTORY):
+        return {}
+    rows = spark.sql(f"SHOW TBLPROPERTIES {catalog.qualified(database, HISTORY)}").collect()
+    return {r.key.removeprefix("history of "): r.value for r in rows if r.key.startswith("history of ")}
+
+
 def _stored_history(spark: SparkSession, folder: str, database: str) -> DataFrame:
-    """The status history: table ``credit_card_status_history``, else ``card_status_log``."""
-    if catalog.table_exists(spark, database, HISTORY):
+    """The status history kept for ``folder``; before any was, its ``card_status_log``."""
+    known = _histories(spark, database)
+    if known.get("") == folder:
         return spark.table(catalog.qualified(database, HISTORY))
+    if folder in known:
+        return spark.read.schema(catalog.STAR_TABLE_DDL[HISTORY]).parquet(known[folder])
     return read_raw(spark, folder, "card_status_log")
 
 
+def _show_history(spark: SparkSession, folder: str, database: str, rows: DataFrame | None = None
+                  ) -> None:
+    """Let table ``credit_card_status_history`` hold ``rows``, or else what is stored for ``folder``."""
+    known = _histories(spark, database)
+    name = catalog.qualified(database, HISTORY)
+    if rows is None and folder in known:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{known[folder]}'")
+    else:
+        _write(rows if rows is not None else read_raw(spark, folder, "card_status_log"), HISTORY, database)
+        known[folder] = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+                             if r.col_name == "Location")
+    known[""] = folder
+    pairs = ", ".join(f"'history of {k}' = '{v}'" for k, v in known.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+
+
 def append_card_status_snapshot(spark: SparkSession, folder: str,
                                 as_of: _dt.datetime = DEFAULT_AS_OF,
                                 database: str = DATABASE) -> DataFrame:
     """Append a dated snapshot to the stored history and return the whole history.
 
-    Table ``credit_card_status_history`` is first filled from ``card_status_log``
-    if it does not exist.  Stored rows never change, and new ids continue after
-    the stored maximum, so every run adds one more snapshot.
+    Every source folder has a history of its own, first filled from its
+    ``card_status_log``; table ``credit_card_status_history`` shows that of the
+    last run's folder.  Stored rows never change, and new ids continue after the
+    stored maximum, so every run adds one more snapshot.
     """
-    if not catalog.table_exists(spark, database, HISTORY):
-        _write(read_raw(spark, folder, "card_status_log"), HISTORY, database)
+    _show_history(spark, folder, database)
     history = _stored_history(spark, folder, database)
     snapshot = card_ops.status_snapshot(inputs.current_payments(spark, folder), history, as_of)
     return spark.table(catalog.append_table(snapshot, database, HISTORY))
@@ -172,9 +199,9 @@ def cascade_delete_cards(spark: SparkSession, folder: str,
     """Delete cards and their status rows unless current payments still use them.
 
     Requested ids default to every loaded card whose holder is unknown.  Writes
-    the surviving ``credit_card``, ``credit_card_status_history`` (filled from
-    ``card_status_log`` if it does not exist) and ``credit_card_status`` tables,
-    and returns one row per requested id.  The history of other cards stays.
+    the surviving ``credit_card``, ``credit_card_status_history`` (that of this
+    folder) and ``credit_card_status`` tables, and returns one row per requested
+    id.  The history of other cards stays.
     """
     cards = inputs.loaded_cards(spark, folder)
     # Read twice below (blocking counts, recomputed statuses): written once.
@@ -208,7 +235,8 @@ def cascade_delete_cards(spark: SparkSession, folder: str,
     gone = report.filter("deleted").select("credit_card_id")
     kept_cards = cards.join(gone.withColumnRenamed("credit_card_id", "id"), "id", "left_anti")
     _write(kept_cards, "credit_card", database)
-    _write(history.join(gone, "credit_card_id", "left_anti"), HISTORY, database)
+    _show_history(spark, folder, database,
+                  history.join(gone, "credit_card_id", "left_anti").select(history.columns))
     _write(card_ops.card_status_exactly(kept_cards, payments), "credit_card_status", database)
     return report
 
@@ -261,7 +289,7 @@ FROM requested r LEFT JOIN blocking b USING (credit_card_id)
 LEFT JOIN hist h USING (credit_card_id)
 """
 
-_STAR_COUNTS_SQL = inputs.LOADED_TABLES_SQL + inputs.PRODUCTS_AND_BRIDGE_SQL + """,
+STAR_COUNTS_SQL = inputs.LOADED_TABLES_SQL + inputs.PRODUCTS_AND_BRIDGE_SQL + """,
 conflict_ids AS (SELECT id FROM payment_latest_rows GROUP BY id HAVING count(*) > 1),
 latest_time AS (SELECT id, max(received_at) AS t FROM payments GROUP BY id),
 counts(table_name, rows_written, rows_rejected) AS (
@@ -289,11 +317,11 @@ counts(table_name, rows_written, rows_rejected) AS (
   UNION ALL SELECT 'credit_card_status', (SELECT count(*) FROM loaded_cards), 0)
 """
 
-LOAD_STAR_SCHEMA_SQL = _STAR_COUNTS_SQL + """
+LOAD_STAR_SCHEMA_SQL = STAR_COUNTS_SQL + """
 SELECT table_name, rows_written::BIGINT AS rows_written,
        rows_rejected::BIGINT AS rows_rejected FROM counts
 """
 
-SEVEN_TABLE_COUNTS_SQL = _STAR_COUNTS_SQL + """
+SEVEN_TABLE_COUNTS_SQL = STAR_COUNTS_SQL + """
 SELECT table_name, rows_written::BIGINT AS row_count FROM counts
 """

@@ -22,7 +22,8 @@ TRUE_TEXT = ("1", "true", "t", "yes")
 FALSE_TEXT = ("0", "false", "f", "no")
 
 
-def _convert(text: Column, dtype: T.DataType) -> Column:
+def convert_text(text: Column, dtype: T.DataType) -> Column:
+    """``text`` as a value of ``dtype``; null where it is none."""
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.BooleanType):
@@ -57,7 +58,7 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
         if f.name in fixes:
             cols.append(fixes[f.name](text).cast(f.dataType).alias(f.name))
         else:
-            cols.append(_convert(text, f.dataType).alias(f.name))
+            cols.append(convert_text(text, f.dataType).alias(f.name))
     return df.select(*cols)
 
 

@@ -12,7 +12,8 @@ import pytest
 from compare import assert_same
 
 MODULES = ["paylens.plans.reports", "paylens.plans.star", "paylens.plans.checks",
-           "paylens.plans.analysis", "paylens.plans.statistics", "paylens.plans.texts"]
+           "paylens.plans.analysis", "paylens.plans.statistics", "paylens.plans.texts",
+           "paylens.plans.delivery", "paylens.plans.behaviour"]
 
 
 def _pairs():

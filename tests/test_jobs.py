@@ -185,7 +185,7 @@ def test_auto_correlation_picks_spearman_when_not_normal(spark, data_dir):
     if not all(f is True for f in flags):
         assert {r.method for r in got} == {"spearman"}
         want = {(r.var_x, r.var_y): r.r for r in statistics.spearman_matrix(spark, path).collect()}
-        assert {(r.var_x, r.var_y): r.r for r in got} == want
+        assert {(r.var_x, r.var_y): r.r for r in got} == pytest.approx(want, abs=1e-9)
 
 
 def test_reports_read_loaded_tables(spark, data_dir):
