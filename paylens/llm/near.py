@@ -1,7 +1,7 @@
 """Near-duplicate join: documents whose sets of word shingles are similar.
 
 1. Equal texts form one class.  MinHash bands of each class bring possible
-   partners together; connected buckets form groups.
+   partners together in buckets; buckets that begin near each other form groups.
 2. Within a group, blocks of bounded size are compared pair by pair.  MinHash
    values are compared a few at a time, and a pair is dropped once the posterior
    probability that it reaches the threshold falls below a tolerance.  The
@@ -126,11 +126,10 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
 
 
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: float,
-                  tolerance: float, same: bool) -> np.ndarray:
-    """Which texts of ``left`` and ``right`` reach the threshold, as a matrix of booleans."""
+                  tolerance: float, wanted: np.ndarray) -> np.ndarray:
+    """Which ``wanted`` pairs of ``left`` and ``right`` reach the threshold, as a matrix of booleans."""
     a, b = (np.array([minhash(s) for s in side]) for side in (left, right))
-    i, j = np.triu_indices(len(a), 1) if same else map(
-        np.ravel, np.indices((len(a), len(b))))
+    i, j = np.nonzero(wanted)
     equal = np.zeros(len(i), np.int64)
     for k, least in enumerate(least_matches(threshold, tolerance)):
         part = slice(k * STEP, (k + 1) * STEP)
@@ -161,6 +160,15 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], threshold: fl
     return out
 
 
+def first_meetings(groups: list[np.ndarray], group: int, cut: int) -> np.ndarray:
+    """Which of the first ``cut`` texts and the others share no group before this one."""
+    names, code = np.unique(np.concatenate(groups), return_inverse=True)
+    member = np.zeros((len(groups), len(names)), np.float32)
+    member[np.repeat(np.arange(len(groups)), [len(g) for g in groups]), code] = 1
+    member = member[:, names < group]
+    return member[:cut] @ member[cut:].T == 0
+
+
 def _links(rows: pd.DataFrame, threshold: float, tolerance: float) -> pd.DataFrame:
     """Links of each text between two blocks (or within one), and its smallest linked id."""
     rows = rows.drop_duplicates(["block", "id"]).sort_values(["block", "id"])
@@ -170,10 +178,13 @@ def _links(rows: pd.DataFrame, threshold: float, tolerance: float) -> pd.DataFra
     if not inner and cut == len(rows):
         return pd.DataFrame({"id": [], "links": [], "root": []}).astype("int64")
     n, linked = len(rows), np.zeros((len(rows), len(rows)), bool)
+    groups, group = rows["own"].tolist(), int(rows["group"].iloc[0])
     if inner:
-        linked[:] = similar_pairs(sets, sets, threshold, tolerance, True)
+        wanted = np.triu(first_meetings(groups * 2, group, n), 1)
+        linked[:] = similar_pairs(sets, sets, threshold, tolerance, wanted)
     else:
-        linked[:cut, cut:] = similar_pairs(sets[:cut], sets[cut:], threshold, tolerance, False)
+        wanted = first_meetings(groups, group, cut)
+        linked[:cut, cut:] = similar_pairs(sets[:cut], sets[cut:], threshold, tolerance, wanted)
     linked |= linked.T
     ids, root = rows["id"].to_numpy(), np.arange(n)
     by_id = np.argsort(np.argsort(ids))
@@ -188,6 +199,24 @@ def _links(rows: pd.DataFrame, threshold: float, tolerance: float) -> pd.DataFra
                          "root": np.sort(ids)[root[found]]})
 
 
+def candidate_groups(classes: DataFrame) -> DataFrame:
+    """``id, group``: texts that share a bucket share a group; a text may be in several.
+
+    A bucket's group is the smallest id that meets the bucket's first text
+    anywhere.  The buckets of one set of copies so fall together, while chains of
+    texts that merely resemble their neighbours stay in small groups.
+    """
+    banded = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
+    buckets = stored(banded.groupBy("band", "bucket").agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
+        .drop("size"), "buckets")
+    shared = stored(attach(banded, buckets, ["band", "bucket"], "inner").select("id", "first").distinct(),
+                    "shared")
+    homes = stored(shared.groupBy("id").agg(F.min("first").alias("group"))
+                   .withColumnRenamed("id", "first"), "homes")
+    return stored(attach(shared, homes, ["first"], "inner").select("id", "group").distinct(), "groups")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, class_id, n_links, copy_of`` for every row.
@@ -205,19 +234,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
         signed.where("n > 0 AND id IS NOT NULL").groupBy("digest")
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
              F.first("bands").alias("bands")), "classes")
-    banded = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
-    buckets = stored(banded.groupBy("band", "bucket").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
-        .drop("size"), "buckets")
-    groups = components(attach(banded, buckets, ["band", "bucket"], "inner")
-                        .select(F.col("id").alias("a"), F.col("first").alias("b")))
-    member = stored(groups.unionByName(groups.select(F.col("root").alias("id"), "root").distinct())
-                    .join(classes.drop("bands"), "id"), "members")
-    parts = stored(member.groupBy("root").agg(F.ceil(F.greatest(
+    groups = candidate_groups(classes)
+    parts = stored(groups.join(classes.select("id", "n"), "id").groupBy("group").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts")),
         "parts")
-    member = stored(attach(member, parts, ["root"], "inner").select(
-        "id", "digest", "copies", F.col("root").alias("group"), "parts"), "members")
+    member = stored(attach(groups, parts, ["group"], "inner").groupBy("id").agg(
+        F.collect_list(F.struct("group", "parts")).alias("groups"))
+        .join(classes.select("id", "digest", "copies"), "id"), "members")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -226,14 +249,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
                          for (digest, words), own in zip(_texts(batch.column("text").to_pylist()),
                                                          batch.column("digest").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c) for c in ("id", "copies", "group", "parts")]
-                    + [pa.array(found, pa.binary())], ["id", "copies", "group", "parts", "shingles"])
+                    [batch.column(c) for c in ("id", "copies", "groups")]
+                    + [pa.array(found, pa.binary())], ["id", "copies", "groups", "shingles"])
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     block = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     blocks = (attach(texts, member, ["id"], "inner")
-              .mapInArrow(cut, "id long, copies long, group long, parts int, shingles binary")
-              .where("shingles IS NOT NULL").withColumn("block", block)
+              .mapInArrow(cut, "id long, copies long, groups array<struct<group: long, parts: int>>, "
+                               "shingles binary").where("shingles IS NOT NULL")
+              .select("id", "copies", "shingles", F.col("groups.group").alias("own"), F.inline("groups"))
+              .withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumn("left", F.least("block", "other"))
               .withColumn("right", F.greatest("block", "other")))

@@ -49,6 +49,21 @@ def test_near_duplicates_match_all_pairs(spark, data_dir, documents, odd_texts,
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_chains_of_texts_stay_in_small_groups(spark, documents, prose):
+    words = prose(9, 400 * 10 + 200).split()
+    chain = documents([" ".join(words[10 * k:10 * k + 200]) for k in range(400)])
+    classes = near.signatures(chain, "doc_id", "text")
+    met = defaultdict(set)
+    for r in classes.collect():
+        for band in enumerate(r.bands):
+            met[band].add(r.id)
+    candidates = {pair for ids in met.values() for pair in combinations(sorted(ids), 2)}
+    sizes = near.candidate_groups(classes).groupBy("group").count().collect()
+    assert sum(r["count"] * (r["count"] - 1) // 2 for r in sizes) < 4 * len(candidates)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near.near_duplicates(chain).collect()}
+    assert found == plain_near({r.doc_id: r.text for r in chain.collect()})
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(90, 95)], "a long, b long")
     found = {r.id: r.root for r in near.components(edges).collect()}
