@@ -3,8 +3,8 @@
 Credentials found by pattern are labelled strings.  Their prefix tree is folded
 into a probabilistic automaton by merging states whose counts are statistically
 compatible (the ALERGIA method); a second automaton is learned from ordinary
-long strings.  Every other long string of a text is then scored by how much
-likelier its format is under the first.
+strings.  Every other string of a text is then scored by how much likelier its
+format is under the first.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,39 +28,45 @@ ASSIGNMENT = re.compile(
     r"""([A-Za-z0-9+/_.=-]+)""")
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
-LONG_STRING = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "learned")
 
 Span = tuple[int, int, str]
 
 
-def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
-    """``start, end, kind`` of the secrets that the fixed patterns find, in order.
-
-    Also returns the extents of long strings that touch none of these.
-    """
+def pattern_spans(text: str) -> list[Span]:
+    """``start, end, kind`` of the secrets that the fixed patterns find, in order."""
     found, lowered = [], text.lower()
     if any(name in lowered for name in NAMES):
         found += [(m.start(), m.end(), "assign") for m in ASSIGNMENT.finditer(text)
                   if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS_ID.finditer(text)
               if m.end() - m.start() >= 20]
-    long = [m.span() for m in LONG_STRING.finditer(text)]
-    found += [(*m.span(), "hex") for start, end in long if end - start >= 24
-              for m in HEX_RUN.finditer(text, start, end)]
-    found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
-    return found, [(a, b) for a, b in long if not any(s < b and a < e for s, e, _ in found)]
+    found += [(*m.span(), "hex") for m in HEX_RUN.finditer(text)]
+    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
+
 
+def other_spans(text: str, found: list[Span]) -> list[tuple[int, int]]:
+    """Where the candidates stand that touch no span of ``found``."""
+    spans = [m.span() for m in CANDIDATE.finditer(text)]
+    ends, touched = [end for _, end in spans], set()
+    for start, end, _ in found:
+        k = bisect_right(ends, start)
+        while k < len(spans) and spans[k][0] < end:
+            touched.add(k)
+            k += 1
+    return [span for k, span in enumerate(spans) if k not in touched]
 
-_CLASS = {c: s for chars, s in (("0123456789", "0"), ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"),
+
+_CLASS = {ord(c): s for chars, s in (("0123456789", "0"), ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"),
                                 ("ABCDEF", "A"), ("GHIJKLMNOPQRSTUVWXYZ", "G")) for c in chars}
 SYMBOLS = 12  # the five classes, six punctuation marks and the end
 
 
 def shape(value: str) -> str:
     """Digits, hex letters and other letters as one symbol each; punctuation as it is."""
-    return "".join(_CLASS.get(c, c) for c in value)
+    return value.translate(_CLASS)
 
 
 class FormatAutomaton:
@@ -162,65 +170,89 @@ class FormatAutomaton:
         return self
 
 
-def labelled_strings(df: DataFrame, text: str = "text", each: int = 1500) -> DataFrame:
-    """``label, value``: long strings of all texts, at most ``each`` distinct ones per label.
+def labelled_strings(df: DataFrame, text: str = "text", each: int = 1500, longest: int = 128
+                     ) -> DataFrame:
+    """``label, value``: candidates of all texts, at most ``each`` distinct ones per group.
 
-    Label 1 are credentials that the patterns find, 0 all other long strings.
+    Label 1 are credentials that the patterns find, 0 all other candidates; each
+    label has a group of values under 16 characters and one of longer ones.
     Which are kept depends on a hash of the string, so copies of a text do not
-    count twice and every part of the corpus has its chance.
+    count twice and every part of the corpus has its chance.  Values over
+    ``longest`` characters are scored but not learned from: folding them into an
+    automaton takes time with the square of their length.
     """
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: tuple[dict[str, int], dict[str, int]] = {}, {}
+        kept: list[dict[str, int]] = [{} for _ in range(4)]
+        limit = [1 << 32] * 4
+
+        def keep(label: int, values: set[str]) -> None:
+            for value in values:
+                group, place = 2 * label + (len(value) >= 16), zlib.crc32(value.encode())
+                if place < limit[group] and len(value) <= longest:
+                    own = kept[group]
+                    own[value] = place
+                    if len(own) > 2 * each:
+                        least = sorted(own.items(), key=lambda x: (x[1], x[0]))[:each]
+                        kept[group], limit[group] = dict(least), least[-1][1] + 1
+
         for batch in batches:
             for value in batch["text"]:
-                found, other = pattern_spans(value or "")
-                for start, end, kind in found:
-                    secret = value[start:end]
-                    if kind == "assign":
-                        secret = ASSIGNMENT.fullmatch(secret)[2]
-                    kept[1][secret] = zlib.crc32(secret.encode())
-                for start, end in other:
-                    kept[0][value[start:end]] = zlib.crc32(value[start:end].encode())
-            for own in kept:
-                if len(own) > each:
-                    least = sorted(own.items(), key=lambda x: (x[1], x[0]))[:each]
-                    own.clear()
-                    own.update(least)
-        yield pd.DataFrame([(label, v, h) for label in (0, 1) for v, h in kept[label].items()],
-                           columns=["label", "value", "hash"])
+                value = value or ""
+                found = pattern_spans(value)
+                keep(1, {ASSIGNMENT.fullmatch(value[a:b])[2] if kind == "assign" else value[a:b]
+                         for a, b, kind in found})
+                keep(0, {value[a:b] for a, b in other_spans(value, found)} if found
+                     else set(CANDIDATE.findall(value)))
+        yield pd.DataFrame([(group, v, h) for group, own in enumerate(kept) for v, h in own.items()],
+                           columns=["group", "value", "hash"])
 
     found = stored(df.select(F.col(text).cast("string").alias("text")).mapInPandas(
-        pick, "label int, value string, hash long").distinct(), "strings")
-    parts = [found.where(F.col("label") == label).orderBy("hash", "value").limit(each)
-             for label in (0, 1)]
-    return parts[0].unionByName(parts[1]).select("label", "value")
+        pick, "group int, value string, hash long").distinct(), "strings")
+    parts = [found.where(F.col("group") == group).orderBy("hash", "value").limit(each)
+             for group in range(4)]
+    return reduce(DataFrame.unionByName, parts).select(
+        F.floor(F.col("group") / 2).cast("int").alias("label"), "value")
 
 
 class SecretScanner:
     """Finds secrets by pattern, and by format as learned from ``labelled_strings``.
 
-    Without examples of both labels only the patterns apply.
+    Without examples of both labels only the patterns apply.  A format counts as
+    a secret's when it is likelier by ``margin`` a character and by ``evidence``
+    in all, both as natural logarithms: short strings need a telling format.
     """
 
-    def __init__(self, examples: list[tuple[int, str]], margin: float = 1.0):
-        secret = sorted(v for label, v in examples if label and len(v) >= 16)
-        plain = sorted(v for label, v in examples if not label)
-        self.margin = margin
+    def __init__(self, examples: list[tuple[int, str]], margin: float = 1.0, evidence: float = 12.0):
+        secret = sorted(v for label, v in examples if label)
+        # Any ordinary string may also stand in capitals, as in headings.
+        plain = sorted(w for label, v in examples if not label for w in (v, v.upper()))
+        self.margin, self.evidence = margin, evidence
+        self.known: dict[str, bool] = {}
         self.models = [FormatAutomaton(v).fit_shares(v) for v in (secret, plain)] \
             if secret and plain else None
 
+    def suspicious(self, value: str) -> bool:
+        """Whether a candidate has the format of a secret; the answer depends on its shape alone."""
+        shaped = shape(value)
+        if shaped not in self.known:
+            if len(self.known) > 200_000:
+                self.known.clear()
+            secret, plain = self.models
+            more = secret.score(value) - plain.score(value)
+            self.known[shaped] = more > self.margin and more * (len(value) + 1) > self.evidence
+        return self.known[shaped]
+
     def spans(self, text: str | None) -> tuple[list[Span], list[Span]]:
         """Spans of the patterns, and those of strings that only the learned format marks."""
-        base, other = pattern_spans(text or "")
-        if not self.models:
-            return base, []
-        secret, plain = self.models
-        return base, [(a, b, "learned") for a, b in other
-                      if secret.score(text[a:b]) - plain.score(text[a:b]) > self.margin]
+        text = text or ""
+        base = pattern_spans(text)
+        marked = {v for v in set(CANDIDATE.findall(text)) if self.suspicious(v)} if self.models else ()
+        return base, [(a, b, "learned") for a, b in other_spans(text, base)
+                      if text[a:b] in marked] if marked else []
 
 
 def learn_scanner(df: DataFrame, text: str = "text", each: int = 1500) -> SecretScanner:
-    """Train on a sample of at most ``each`` strings per label, taken from all of ``df``."""
+    """Train on a sample of at most ``each`` strings per group, taken from all of ``df``."""
     return SecretScanner([tuple(r) for r in labelled_strings(df, text, each).collect()])
 
 
