@@ -45,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, n_tokens, ids``: token ids as little-endian 32-bit integers."""
-    return byte_pairs.encode_texts(docs).select("doc_id", "n_tokens", "ids")
+    return byte_pairs.encode_texts(docs, keep_learned=False).select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -21,16 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import chunks_of
+from paylens.llm.storage import chunks_of, release_memory
 
 #: The published split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-ROWS_A_QUERY = 250_000
-CACHED_CHARS = 8_000_000
+ROWS_A_QUERY = 100_000
+CACHED_CHARS = 3_000_000
+PART_CHARS = 1 << 20
 LONG_PIECE = 256
-#: A task that has learned more than this gives its codec's memory back at its end.
-KEPT_CHARS = 1_000_000
+#: A space between other characters.  No match of the pattern reaches over it from the left.
+SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 MERGE_TABLE_SQL = """
 CREATE TABLE merges AS
@@ -65,9 +67,11 @@ FROM step JOIN (SELECT w, max(k) AS k FROM step GROUP BY w) USING (w, k)
 GROUP BY w ORDER BY w
 """
 
+# The aggregation follows the order of the subquery, as its one thread keeps it.
 DECODE_SQL = """
-SELECT w, unhex(string_agg(v.hex, '' ORDER BY p)) AS bytes
-FROM tokens JOIN vocabulary v ON v.id = t GROUP BY w ORDER BY w
+SELECT w, unhex(string_agg(hex, '')) AS bytes, min(t) FILTER (hex IS NULL) AS unknown
+FROM (SELECT w, t, hex FROM (FROM tokens ORDER BY w, p) LEFT JOIN vocabulary ON id = t)
+GROUP BY w ORDER BY w
 """
 
 
@@ -100,13 +104,10 @@ class BytePairCodec:
         self.forget()
 
     def forget(self) -> None:
-        """Drop what was learned from earlier texts."""
-        self.piece_ids: dict[str, bytes] = {}
-        self.piece_bytes: dict[str, bytes] = {}
-        #: Ids and bytes of sections, by what stands before them: nothing or a space.
-        self.ids: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
-        self.bytes: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
-        self.ragged: set[str] = set()
+        """Drop what was learned from texts."""
+        #: Ids of the pieces met lately, and of those met before them.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.held = 0
 
     def _put(self, name: str, columns: dict) -> None:
@@ -115,12 +116,11 @@ class BytePairCodec:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM arrow_rows")
         self.db.unregister("arrow_rows")
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """Token ids of pieces that the split pattern has already separated."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that the split pattern has already separated, 32 bits each."""
         raw = [p.encode("utf-8", "surrogatepass") for p in pieces]
-        out: list[np.ndarray] = [self._encode_long(b) if len(b) > LONG_PIECE else None
-                                 for b in raw]
-        short = [i for i, x in enumerate(out) if x is None]
+        out = [self._encode_long(b) if len(b) > LONG_PIECE else b"" for b in raw]
+        short = [i for i, b in enumerate(raw) if len(b) <= LONG_PIECE]
         sizes = np.array([len(raw[i]) for i in short], np.int64)
         ends = np.cumsum(sizes)
         first = 0
@@ -133,13 +133,13 @@ class BytePairCodec:
                                  "t": self.of_byte[np.frombuffer(joined, np.uint8)]})
             found = self.db.sql(ENCODE_SQL).to_arrow_table()
             ids = found["ids"].combine_chunks()
-            flat, cuts = ids.values.to_numpy(), ids.offsets.to_numpy()
+            flat, cuts = ids.values.to_numpy().astype("<u4").tobytes(), 4 * ids.offsets.to_numpy()
             for w, a, b in zip(found["w"].to_pylist(), cuts[:-1].tolist(), cuts[1:].tolist()):
                 out[short[first + w]] = flat[a:b]
             first = last
-        return [np.empty(0, np.int32) if x is None else x for x in out]
+        return out
 
-    def _encode_long(self, raw: bytes) -> np.ndarray:
+    def _encode_long(self, raw: bytes) -> bytes:
         """The same contraction for a very long piece, with a heap of its pairs."""
         if not self.pair_ranks:
             self.pair_ranks = {(a, b): m for a, b, m in
@@ -163,73 +163,79 @@ class BytePairCodec:
                     pair = ids[x], ids[after[x]]
                     if (m := rank(pair)) is not None:
                         heapq.heappush(heap, (m, x, *pair))
-        return np.array([t for t in ids if t >= 0], np.int32)
-
-    def decode(self, sequences: list[np.ndarray]) -> list[bytes]:
-        """Bytes of each sequence of ids; an unknown id is an error."""
-        out = [b""] * len(sequences)
-        sizes = np.array([len(s) for s in sequences], np.int64)
-        if sizes.sum():
-            group, place = _rows(sizes)
-            flat = np.concatenate([np.asarray(s, np.int32) for s in sequences])
-            self._put("tokens", {"w": group, "p": place, "t": flat})
-            unknown = self.db.sql("SELECT t FROM tokens ANTI JOIN vocabulary v ON v.id = t "
-                                  "LIMIT 1").fetchall()
-            if unknown:
-                raise ValueError(f"token {unknown[0][0]} is not in the vocabulary")
-            found = self.db.sql(DECODE_SQL).to_arrow_table()
-            for w, b in zip(found["w"].to_pylist(), found["bytes"].to_pylist()):
-                out[w] = b
-        return out
+        return np.array([t for t in ids if t >= 0], "<u4").tobytes()
 
-    def _sections(self, text: str) -> list[str]:
-        """``text`` cut at spaces that stand between two characters other than white space.
+    def _learn(self, pieces: set[str]) -> None:
+        """Make sure that ``known`` has the ids of all ``pieces``.
 
-        No match of the pattern reaches over such a space from the left, so
-        sections can be encoded apart.  All but the first lack their space.
+        When it is full it becomes ``older``, from which pieces that come up again
+        are taken back: common ones are encoded once, rare ones forgotten.
         """
-        out: list[str] = []
-        for field in text.split(" "):
-            if out and (not field or field[0].isspace() or not out[-1]
-                        or out[-1][-1].isspace()):
-                out[-1] += " " + field
-            else:
-                out.append(field)
-        return out
-
-    def _learn(self, sections: set[str], lead: str) -> None:
-        """Encode and decode new sections that have ``lead`` before them."""
-        sections = sections.difference(self.ids[lead])
-        new = sorted(set().union(*(self.split.findall(lead + s) for s in sections))
-                     .difference(self.piece_ids))
-        ids = self.encode_pieces(new)
-        self.piece_ids.update(zip(new, (i.astype("<u4").tobytes() for i in ids)))
-        self.piece_bytes.update(zip(new, self.decode(ids)))
-        for section in sections:
-            whole = lead + section
-            for known, pieces in ((self.ids[lead], self.piece_ids),
-                                  (self.bytes[lead], self.piece_bytes)):
-                known[section] = pieces.get(whole) or b"".join(
-                    map(pieces.__getitem__, self.split.findall(whole)))
-            self.held += len(section) + 8
-            if not section or section[0].isspace() or section[-1].isspace():
-                self.ragged.add(section)
-
-    def encode_and_decode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
-        """For each text its ids as little-endian 32-bit integers, and the bytes they stand for."""
         if self.held > CACHED_CHARS:
-            self.forget()
-        split = [(t or "").split(" ") for t in texts]
-        self._learn({own[0] for own in split}, "")
-        self._learn(set().union(*(own[1:] for own in split)), " ")
-        for text, own in zip(texts, split):
-            if len(own) > 1 and not self.ragged.isdisjoint(own):
-                own = self._sections(text)
-                self._learn({own[0]}, "")
-                self._learn(set(own[1:]), " ")
-            first, rest = own[0], own[1:]
-            yield tuple(known[""][first] + b"".join(map(known[" "].__getitem__, rest))
-                        for known in (self.ids, self.bytes))
+            self.known, self.older, self.held = {}, self.known, 0
+        missing = pieces.difference(self.known)
+        back = missing.intersection(self.older)
+        new = list(missing.difference(back) if back else missing)
+        self.known.update(zip(back, map(self.older.__getitem__, back)))
+        self.known.update(zip(new, self.encode_pieces(new)))
+        self.held += sum(map(len, missing)) + 8 * len(missing)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        out: list[list[bytes]] = [[] for _ in texts]
+
+        def encode_parts(parts: list[tuple[int, str]]) -> None:
+            split = [(i, self.split.findall(part)) for i, part in parts]
+            self._learn(set().union(*(pieces for _, pieces in split)))
+            for i, pieces in split:
+                out[i].append(b"".join(map(self.known.__getitem__, pieces)))
+
+        parts, size = [], 0
+        for i, text in enumerate(texts):
+            for part in text_parts(text or ""):
+                parts.append((i, part))
+                size += len(part)
+                if size >= PART_CHARS:
+                    encode_parts(parts)
+                    parts, size = [], 0
+        encode_parts(parts)
+        return [b"".join(own) for own in out]
+
+    def decode(self, sequences: list[np.ndarray]) -> list[bytes]:
+        """Bytes of each sequence of ids; an unknown id is an error."""
+        out: list[list[bytes]] = [[] for _ in sequences]
+
+        def decode_parts(parts: list[tuple[int, np.ndarray]]) -> None:
+            group, place = _rows(np.array([len(ids) for _, ids in parts]))
+            self._put("tokens", {"w": group, "p": place, "t": np.concatenate(
+                [ids for _, ids in parts]).astype(np.int64)})
+            found = self.db.sql(DECODE_SQL).to_arrow_table()
+            unknown = found["unknown"].drop_null()
+            if len(unknown):
+                raise ValueError(f"token {unknown[0]} is not in the vocabulary")
+            for (i, _), decoded in zip(parts, found["bytes"].to_pylist()):
+                out[i].append(decoded)
+
+        parts, size = [], 0
+        for i, ids in enumerate(sequences):
+            for first in range(0, len(ids), ROWS_A_QUERY):
+                parts.append((i, ids[first:first + ROWS_A_QUERY]))
+                size += len(parts[-1][1])
+                if size >= ROWS_A_QUERY:
+                    decode_parts(parts)
+                    parts, size = [], 0
+        if parts:
+            decode_parts(parts)
+        return [b"".join(own) for own in out]
+
+
+def text_parts(text: str, most: int = PART_CHARS) -> Iterator[str]:
+    """A text in parts of about ``most`` characters, which can be encoded apart."""
+    first = 0
+    while len(text) - first > most and (cut := SAFE_CUT.search(text, first + most)):
+        yield text[first:cut.start()]
+        first = cut.start()
+    yield text[first:]
 
 
 @lru_cache(maxsize=1)
@@ -244,13 +250,15 @@ def _rank_file(path: str | None) -> bytes:
 
 
 def encode_texts(df: DataFrame, rank_file: str | None = None, pattern: str = SPLIT_PATTERN,
-                 key: str = "doc_id", text: str = "text") -> DataFrame:
+                 key: str = "doc_id", text: str = "text", keep_learned: bool = True) -> DataFrame:
     """``key, ids, n_tokens, decoded``: the token ids of each whole text, and their bytes.
 
     Ids are little-endian unsigned 32-bit integers in one binary value, which
     ``numpy.frombuffer`` reads.  ``decoded`` is what the ids stand for, so a
     caller can verify the round trip.  Special tokens are never produced.  A
-    null text counts as empty; other columns are dropped.
+    null text counts as empty; other columns are dropped.  A Python worker keeps
+    the pieces it has learned for its next task, about 80 MB at most; without
+    ``keep_learned`` it leaves that memory to other stages.
     """
     ranks = _rank_file(rank_file)
 
@@ -258,16 +266,15 @@ def encode_texts(df: DataFrame, rank_file: str | None = None, pattern: str = SPL
         codec = _codec(ranks, pattern)
         for batch in batches:
             for part in chunks_of(batch, 1 << 21):
-                found = list(codec.encode_and_decode(part.column(1).to_pylist()))
-                ids = [f[0] for f in found]
+                ids = codec.encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()),
                      pa.array([len(i) // 4 for i in ids], pa.int64()),
-                     pa.array([f[1] for f in found], pa.binary())],
+                     pa.array(codec.decode([np.frombuffer(i, "<u4") for i in ids]), pa.binary())],
                     [key, "ids", "n_tokens", "decoded"])
-        if codec.held > KEPT_CHARS:  # the worker process may go on with other work
-            _codec.cache_clear()
-            codec.db.close()
+        if not keep_learned:
+            codec.forget()
+        release_memory()
 
     kind = df.schema[key].dataType.simpleString()
     return df.select(F.col(key), F.col(text).cast("string").alias("text")).mapInArrow(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -39,8 +40,20 @@ def attach(df: DataFrame, side: DataFrame, on: list[str], how: str = "left",
     return df.join(F.broadcast(side) if side.count() <= rows else side, on, how)
 
 
+def release_memory() -> None:
+    """Return what Arrow and the C library hold but don't use to the system.
+
+    Python workers outlive a task, and other stages need the memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def chunks_of(batch: pa.RecordBatch, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``most`` bytes each, so that long texts bound the memory."""
     rows = max(1, int(batch.num_rows * most / max(batch.nbytes, 1)))
     for first in range(0, batch.num_rows, rows):
         yield batch.slice(first, rows)
+    release_memory()
