@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.distribution import running_counts
+from paylens.sources.catalog import materialize
 
 
 def _corr(x: Column, y: Column) -> Column:
@@ -52,47 +53,54 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return one.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
 
 
-def average_ranks(long: DataFrame, by: list[str], value: str = "value") -> DataFrame:
-    """``by…, value, rank``: ascending ranks from 1, ties sharing their mean rank."""
-    vc = (long.groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    ranked = running_counts(vc, by)
-    return ranked.select(*by, F.col("_v").alias(value),
-                         (F.col("_before") + (F.col("_c") + 1) / 2.0).alias("rank"))
+def _pair_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``pair, x, y, _c``: each distinct complete value pair of two columns and its count."""
+    out = None
+    for i, (a, b) in enumerate(combinations(columns, 2)):
+        counts = (df.select(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                  .where("x IS NOT NULL AND y IS NOT NULL")
+                  .groupBy("x", "y").agg(F.count(F.lit(1)).alias("_c"))
+                  .select(F.lit(i).alias("pair"), "x", "y", "_c"))
+        out = counts if out is None else out.unionByName(counts)
+    return out
 
 
 def spearman_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Spearman ``r`` for every ordered pair: Pearson on average ranks.
+    """Spearman ``r`` for every ordered pair: Pearson on average ranks, NaN ranked last.
 
-    For each pair only rows where both are set are ranked, so all pairs are
-    stacked into one long frame, ranked per ``(pair, side)`` in one pass, and
-    joined back by value; no row id or global sort is needed.
+    Rows are first counted per distinct value pair, for each pair of columns on its
+    complete rows; ranks and sums are weighted by these counts.  Ranks are kept
+    as distances from the mean rank, so the sums lose no precision.
     """
-    cols = {c: F.col(c).cast("double") for c in columns}
     pairs = list(combinations(columns, 2))
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pair"), cols[a].alias("x"), cols[b].alias("y"))
-        for i, (a, b) in enumerate(pairs)])).alias("p")).select("p.*").filter(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
-    sides = stacked.select("pair", F.explode(F.array(
-        F.struct(F.lit("x").alias("side"), F.col("x").alias("value")),
-        F.struct(F.lit("y").alias("side"), F.col("y").alias("value")))).alias("s")
-    ).select("pair", "s.*")
-    ranks = average_ranks(sides, ["pair", "side"])
-    rx = ranks.filter(F.col("side") == "x").select("pair", F.col("value").alias("x"),
-                                                   F.col("rank").alias("rx"))
-    ry = ranks.filter(F.col("side") == "y").select("pair", F.col("value").alias("y"),
-                                                   F.col("rank").alias("ry"))
-    by_pair = (stacked.join(rx, ["pair", "x"]).join(ry, ["pair", "y"]).groupBy("pair")
-               .agg(F.count(F.lit(1)).alias("n"), F.var_samp("rx").alias("vx"),
-                    F.var_samp("ry").alias("vy"), _corr(F.col("rx"), F.col("ry")).alias("r")))
-    r = _defined(F.col("n"), F.col("vx"), F.col("vy"), F.col("r"))
+    diagonal = pearson_matrix(df, columns).filter(F.col("var_x") == F.col("var_y"))
+    if not pairs:
+        return diagonal
+    counts = materialize(_pair_counts(df, columns))
+    values = (counts.select("pair", "_c", F.explode(F.create_map(
+        F.lit("x"), F.col("x"), F.lit("y"), F.col("y"))).alias("side", "_v"))
+        .groupBy("pair", "side", "_v").agg(F.sum("_c").alias("_c")))
+    totals = counts.groupBy("pair").agg(F.sum("_c").alias("n"))
+    ranks = running_counts(values, ["pair", "side"]).join(F.broadcast(totals), "pair").select(
+        "pair", "side", "_v", (F.col("_before") + (F.col("_c") - F.col("n")) / 2.0).alias("rank"))
+    for side in ("x", "y"):
+        counts = counts.join(ranks.where(F.col("side") == side).select(
+            "pair", F.col("_v").alias(side), F.col("rank").alias(f"r{side}")), ["pair", side])
+
+    def total(a: str, b: str) -> Column:
+        return F.sum(F.col("_c") * F.col(a) * F.col(b))
+
+    by_pair = counts.groupBy("pair").agg(
+        F.sum("_c").alias("n"), total("rx", "rx").alias("xx"), total("ry", "ry").alias("yy"),
+        total("rx", "ry").alias("xy"))
+    r = _defined(F.col("n"), F.col("xx"), F.col("yy"),
+                 F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")))
     names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
     off = by_pair.select(names[F.col("pair")].alias("names"), r.alias("r"))
     off = off.select(F.explode(F.array(
         F.struct(F.col("names.a").alias("var_x"), F.col("names.b").alias("var_y"), "r"),
         F.struct(F.col("names.b").alias("var_x"), F.col("names.a").alias("var_y"), "r"))
     ).alias("c")).select("c.*")
-    diagonal = pearson_matrix(df, columns).filter(F.col("var_x") == F.col("var_y"))
     # Pairs with no complete row still get their two cells, as NULL.
     cells = df.sparkSession.createDataFrame(
         [(a, b) for a in columns for b in columns if a != b], "var_x string, var_y string")

@@ -10,6 +10,7 @@ work, the result is exact whatever they are.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,22 +47,18 @@ def value_buckets(vc: DataFrame, by: list[str], value: str, buckets: int) -> Dat
 
 
 def running_counts(vc: DataFrame, by: list[str], value: str = "_v", count: str = "_c",
-                   buckets: int | None = None, bucket: Column | None = None) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Add ``_before``: total ``count`` of smaller values in the same group.
 
     Per-bucket totals are offset with a window over the small bucket table; the
     rows themselves are summed within ``(group, bucket)`` windows only.  The
     value-count table is checkpointed first, so computing split points does
-    not recompute whatever produced it.  An order-preserving ``bucket``
-    expression (such as a text prefix) can be given instead.
+    not recompute whatever produced it.
     """
     spark = vc.sparkSession
-    if bucket is None:
-        nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        checkpoint_folder(spark)
-        b = value_buckets(vc.checkpoint(eager=True), by, value, nb)
-    else:
-        b = vc.withColumn("_bucket", bucket)
+    nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_folder(spark)
+    b = value_buckets(vc.checkpoint(eager=True), by, value, nb)
     totals = b.groupBy(*by, "_bucket").agg(F.sum(count).alias("_bsum"))
     over_buckets = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -124,10 +121,13 @@ def ranked_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         .alias(k) for k in probs])
 
 
-def quantile_summary(df: DataFrame, value: str) -> DataFrame:
-    """``n, min, q1, median, q3, max, iqr`` of a column; one row, all NULL when empty."""
-    q = exact_quantiles(df, value, {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75,
-                                    "max": 1.0})
+def quantile_summary(df: DataFrame, value: str,
+                     quantiles: Callable[..., DataFrame] = exact_quantiles) -> DataFrame:
+    """``n, min, q1, median, q3, max, iqr`` of a column; one row, all NULL when empty.
+
+    Pass ``ranked_quantiles`` for a column whose distinct values grow with the data.
+    """
+    q = quantiles(df, value, {"min": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max": 1.0})
     one = df.sparkSession.range(1).select(F.lit(1).alias("_k"))
     q = one.join(q.withColumn("_k", F.lit(1)), "_k", "left")
     return q.select(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "min", "q1",
@@ -193,16 +193,46 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
             .select(*by, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"))
 
 
+def _cell_counts(df: DataFrame, value: str, by: list[str], stats: DataFrame, cells: int
+                 ) -> DataFrame:
+    """``by…, _v, _c``: values shared out to the grid points on both sides of them.
+
+    Grid points lie ``1 / cells`` bandwidths apart; the nearer one gets the larger share.
+    """
+    vals = df.select(*by, F.col(value).cast("double").alias("_x")).where(
+        "_x IS NOT NULL AND NOT isnan(_x)")
+    scale = stats.select(*by, "_mn", (F.col("_h") / cells).alias("_step"))
+    if by:
+        vals = vals.join(scale, by)
+    else:
+        one = scale.select(F.struct("*")).scalar()
+        vals = vals.select("*", one["_mn"].alias("_mn"), one["_step"].alias("_step")).where(
+            "_step IS NOT NULL")
+    at = (F.col("_x") - F.col("_mn")) / F.col("_step")
+    share = at - F.floor(at)
+    return (vals.groupBy(*by, "_mn", "_step", F.floor(at).alias("_cell"))
+            .agg(F.sum(1 - share).alias("_left"), F.sum(share).alias("_right"))
+            .select(*by, "_mn", "_step", F.explode(F.array(
+                F.struct(F.col("_cell").alias("at"), F.col("_left").alias("c")),
+                F.struct((F.col("_cell") + 1).alias("at"), F.col("_right").alias("c")))).alias("s"))
+            .groupBy(*by, (F.col("_mn") + F.col("s.at") * F.col("_step")).alias("_v"))
+            .agg(F.sum("s.c").alias("_c")))
+
+
 def density_curves(df: DataFrame, value: str, by: list[str], points: int = 100,
-                   cut: float = 2.0, bandwidth_factor: float = 1.0) -> DataFrame:
+                   cut: float = 2.0, bandwidth_factor: float = 1.0,
+                   cells: int | None = None) -> DataFrame:
     """Gaussian KDE per group on ``points`` x values from ``min − cut·h`` to ``max + cut·h``.
 
     ``h = s·n^(−1/5)`` (Scott's rule with the sample standard deviation).  The
     sum over data runs over distinct values weighted by their counts, so the
     cost is distinct values × grid points.  Groups with fewer than two values or
     no spread get no rows.
+
+    For a column whose distinct values grow with the data, give ``cells``: values are
+    first counted on a grid of that many points per bandwidth.  With 16 the curve
+    moves by less than a thousandth of its peak.
     """
-    vc = value_counts(df, value, by)
     stats = (df.select(*by, F.col(value).cast("double").alias("_x"))
              .filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
              .groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
@@ -210,6 +240,8 @@ def density_curves(df: DataFrame, value: str, by: list[str], points: int = 100,
              .filter((F.col("_n") >= 2) & (F.col("_s") > 0))
              .withColumn("_h", F.lit(bandwidth_factor) * F.col("_s")
                          * F.pow(F.col("_n"), F.lit(-0.2))))
+    vc = (_cell_counts(df, value, by, stats, cells) if cells
+          else value_counts(df, value, by))
     start = F.col("_mn") - cut * F.col("_h")
     stop = F.col("_mx") + cut * F.col("_h")
     stats = stats.select(*by, "_n", "_h", start.alias("_start"), stop.alias("_stop"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators.distribution import running_counts
+from paylens.operators.ordering import number_rows
 
 # A word: letters (any script), numeric characters (any script) or underscore.
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
@@ -31,19 +31,21 @@ def word_counts(df: DataFrame, text: str, by: list[str] | None = None) -> DataFr
             .groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def word_index(counts: DataFrame, prefix_bucket: int = 3) -> DataFrame:
+def word_index(counts: DataFrame) -> DataFrame:
     """``letter, position, word, count``: words grouped by first character.
 
     ``position`` is the word's 1-based rank among words with the same first
-    character in code-point order (binary string order).  Prefixes of
-    ``prefix_bucket`` characters split a large letter into ordered buckets.
+    character in code-point order (binary string order).  All words are numbered
+    in one order, cut into ranges of similar size whatever letters they share;
+    a letter's positions start at its first word.
     """
-    letter = F.substring("word", 1, 1)
-    table = counts.select(letter.alias("letter"), "word", "count", F.lit(1).alias("_one"))
-    ranked = running_counts(table, ["letter"], value="word", count="_one",
-                            bucket=F.substring("word", 1, prefix_bucket))
-    return ranked.select("letter", (F.col("_before") + 1).cast("int").alias("position"),
-                         "word", F.col("count").cast("long").alias("count"))
+    numbered = number_rows(counts.select(F.substring("word", 1, 1).alias("letter"), "word",
+                                         F.col("count").cast("long").alias("count")), ["word"])
+    # One row per first character: never more than there are code points.
+    starts = numbered.groupBy("letter").agg(F.min("row_no").alias("_start"))
+    return numbered.join(F.broadcast(starts), "letter").select(
+        "letter", (F.col("row_no") - F.col("_start") + 1).cast("int").alias("position"),
+        "word", "count")
 
 
 def invert_unique(df: DataFrame, map_id: str = "map_id", key: str = "key",

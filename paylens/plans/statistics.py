@@ -366,7 +366,9 @@ def joint_summary(spark: SparkSession, folder: str, points: int = 100) -> DataFr
     Panels: ``fit`` (line and 95% robust band on ``points`` prices),
     ``hist_x``/``hist_y`` (bins by the larger of the Freedman–Diaconis and
     Sturges counts; ``value`` is the count, ``lo``/``hi`` the edges) and
-    ``kde_x``/``kde_y`` (Gaussian KDE on 200 points within the data range).
+    ``kde_x``/``kde_y`` (Gaussian KDE on 200 points within the data range).  Mean
+    prices have no bounded set of values, so quartiles come from running counts and
+    densities from counts on a fine grid.
     """
     pairs = materialize(analysis.basket_price(spark, folder).select(
         F.col("price").alias("x"), F.col("amount").cast("double").alias("y")))
@@ -375,14 +377,15 @@ def joint_summary(spark: SparkSession, folder: str, points: int = 100) -> DataFr
     panels = [fit]
     for axis in ("x", "y"):
         col = pairs.select(axis).filter(F.col(axis).isNotNull())
-        summary = distribution.quantile_summary(col, axis)
+        summary = materialize(distribution.quantile_summary(
+            col, axis, distribution.ranked_quantiles))
         sturges = summary.select((F.ceil(F.log2(F.col("n"))) + 1).cast("int")).scalar()
         bins = distribution.fd_bin_rule(summary).select(
             F.greatest(F.coalesce("bins", F.lit(1)), sturges).alias("bins"))
         hist = distribution.histogram_of(col, axis, bins).select(
             F.lit(f"hist_{axis}").alias("panel"), F.col("bin").alias("i"),
             F.col("lo").alias("x"), F.col("count").cast("double").alias("value"), "lo", "hi")
-        kde = distribution.density_curves(col, axis, [], points=200, cut=0.0).select(
+        kde = distribution.density_curves(col, axis, [], points=200, cut=0.0, cells=16).select(
             F.lit(f"kde_{axis}").alias("panel"), "i", "x", F.col("density").alias("value"),
             F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
         panels += [hist, kde]

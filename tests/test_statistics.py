@@ -110,6 +110,37 @@ def test_correlation_example_and_brute_force(spark):
             assert got[(x, y)] == pytest.approx(want), (x, y)
 
 
+def test_spearman_ranks_nan_last_and_keeps_empty_pairs(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(1.0, 3.0, None), (2.0, 2.0, None), (nan, 1.0, None), (nan, 1.0, None)],
+                               "a double, b double, c double")
+    got = {(r.var_x, r.var_y): r.r for r in correlation.spearman_matrix(df, ["a", "b", "c"]).collect()}
+    assert len(got) == 9 and got[("a", "b")] == got[("b", "a")] == pytest.approx(-1.0)
+    assert got[("a", "c")] is None and got[("c", "b")] is None
+
+
+def test_density_from_a_fine_grid_follows_the_exact_curve(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.gauss(0, 1) if rng.random() < 0.7 else rng.gauss(8, 0.5))
+            for g in ("a", "b") for _ in range(3000)] + [("a", None), ("b", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for by in (["g"], []):
+        exact, fast = ({(r.g if by else "", r.i): r.density for r in distribution.density_curves(
+            df, "v", by, cells=cells).collect()} for cells in (None, 16))
+        assert exact.keys() == fast.keys() and len(exact) == 100 * (2 if by else 1)
+        peak = max(exact.values())
+        assert max(abs(exact[k] - fast[k]) for k in exact) < peak / 1000
+    assert distribution.density_curves(df.where("v = 1e9"), "v", [], cells=16).isEmpty()
+
+
+def test_summary_from_running_counts_equals_percentiles(spark):
+    df = spark.range(1001).selectExpr("(id * 7919) % 1001 / 3.0D AS v")
+    assert tuple(distribution.quantile_summary(df, "v", distribution.ranked_quantiles).first()) == \
+        pytest.approx(tuple(distribution.quantile_summary(df, "v").first()))
+    empty = distribution.quantile_summary(df.where("v < 0"), "v", distribution.ranked_quantiles)
+    assert tuple(empty.first()) == (0,) + (None,) * 6
+
+
 def test_normal_quantile_matches_python():
     nd = NormalDist()
     for p in [1e-300, 1e-12, 0.01, 0.0751, 0.3, 0.5, 0.924, 0.99, 1 - 1e-12]:

@@ -41,7 +41,7 @@ def test_word_counts_equal_python(spark, data_dir, folder):
 def test_word_index_groups_by_first_code_point(spark):
     counts = spark.createDataFrame([("zeta", 1), ("élan", 2), ("alpha", 3), ("apple", 1),
                                     ("_x", 1), ("9a", 1), ("ábc", 4)], "word string, count long")
-    rows = text.word_index(counts, prefix_bucket=1).orderBy("letter", "position").collect()
+    rows = text.word_index(counts).orderBy("letter", "position").collect()
     assert [(r.letter, r.position, r.word) for r in rows] == [
         ("9", 1, "9a"), ("_", 1, "_x"), ("a", 1, "alpha"), ("a", 2, "apple"),
         ("z", 1, "zeta"), ("á", 1, "ábc"), ("é", 1, "élan")]
@@ -159,7 +159,15 @@ def test_python_float_property(spark, texts):
             assert g == want, repr(t)
 
 
-def test_word_index_across_prefix_buckets_equals_python(spark, data_dir):
+def test_word_index_spreads_words_with_one_prefix(spark):
+    words = spark.range(20_000).selectExpr("concat('prefix', lpad(id, 6, '0')) AS word", "id AS count")
+    index = text.word_index(words)
+    assert index.where("position <> count + 1 OR letter <> 'p'").isEmpty()
+    sizes = [r["count"] for r in index.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 6_000
+
+
+def test_word_index_across_ranges_equals_python(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     rows = pq.read_table(f"{path}/text_files.parquet").to_pylist()
     counts = collections.Counter(w for r in rows if r["body"] is not None
@@ -169,5 +177,5 @@ def test_word_index_across_prefix_buckets_equals_python(spark, data_dir):
         by_letter[w[0]].append(w)
     want = {w: (w[0], i + 1, counts[w]) for ws in by_letter.values()
             for i, w in enumerate(sorted(ws, key=lambda s: [ord(c) for c in s]))}
-    got = text.word_index(texts.word_counts(spark, path), prefix_bucket=2).collect()
+    got = text.word_index(texts.word_counts(spark, path)).collect()
     assert {r.word: (r.letter, r.position, r["count"]) for r in got} == want
