@@ -191,6 +191,34 @@ WHERE declined = false AND country IS NOT NULL AND month IS NOT NULL GROUP BY co
 """
 
 
+def monthly_average_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean approved amount per payment and per paying user, by user country and month.
+
+    Months of all years are pooled, as in ``monthly_sales_pivot``; a user who paid in
+    the same month of two years counts once.  Unlike totals, the means compare
+    countries with different numbers of users.
+    """
+    per_user = (approved_with_user(spark, folder)
+                .where("country IS NOT NULL AND month IS NOT NULL AND amount IS NOT NULL")
+                .groupBy("country", "month", "user_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    total = F.sum("total").cast("double")
+    return per_user.groupBy("country", "month").agg(
+        F.sum("n").alias("n_payments"), F.count(F.lit(1)).alias("n_users"),
+        (total / F.sum("n")).alias("avg_per_payment"),
+        (total / F.count(F.lit(1))).alias("avg_per_user"))
+
+
+MONTHLY_AVERAGE_BY_COUNTRY_SQL = LOADED_TABLES_SQL + USER_AGE_STEP_SQL + """
+SELECT country, month, count(*)::BIGINT AS n_payments, count(DISTINCT user_id)::BIGINT AS n_users,
+       sum(amount)::DOUBLE / count(*) AS avg_per_payment,
+       sum(amount)::DOUBLE / count(DISTINCT user_id) AS avg_per_user
+FROM payments_with_user
+WHERE declined = false AND country IS NOT NULL AND month IS NOT NULL AND amount IS NOT NULL
+GROUP BY country, month
+"""
+
+
 def age_amount_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line of the per-age mean amount against age (points unweighted)."""
     return regression.line_fit(avg_amount_by_age(spark, folder), "age", "amount")

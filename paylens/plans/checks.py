@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import quality
+from paylens.functions.columns import micros_since_epoch
+from paylens.operators import loading, quality
 from paylens.operators.loading import union_all
+from paylens.plans import inputs
+from paylens.sources.catalog import materialize
 from paylens.sources.raw import read_raw
 
 # Declared keys of the raw files.
@@ -92,9 +95,6 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     or conflicting versions of payments, users and products, unknown
     references, unreadable prices.
     """
-    from paylens.operators import loading
-    from paylens.plans import inputs
-
     _, payments = inputs.payments_with_quarantine(spark, folder, resolve_once=True)
     _, users = loading.resolve_users(read_raw(spark, folder, "users"))
     _, products = loading.resolve_products(read_raw(spark, folder, "products"))
@@ -102,3 +102,43 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("reason", F.explode(F.split("reason", "; ")))
             .groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
 
+
+def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected payment rows per day of arrival and reason, to spot a bad delivery.
+
+    Counts what ``load_payments`` puts aside; equal rows count once.  A row with
+    several unknown references counts under each of them.
+    """
+    raw = read_raw(spark, folder, "payments")
+    latest = materialize(loading.resolve_payment_versions(
+        raw, ["credit_card_id", "company_id", "user_id"]))
+    conflicts = (raw.join(latest.where("NOT _settled").select("id", "_latest"), "id")
+                 .where(micros_since_epoch("received_at") == F.col("_latest")).distinct()
+                 .select(F.to_date("received_at").alias("day"),
+                         F.lit("conflicting versions").alias("reason")))
+    unknown, _ = loading.check_payment_references(
+        latest.where("_settled"), inputs.loaded_cards(spark, folder).select("id"),
+        inputs.loaded_companies(spark, folder).select("company_id"),
+        inputs.loaded_users(spark, folder).select("id"), keep_bad=True)
+    day = F.date_from_unix_date(F.floor(F.col("_latest") / 86_400_000_000).cast("int"))
+    return (conflicts.unionByName(unknown.select(
+        day.alias("day"), F.explode(F.split("_reason", "; ")).alias("reason")))
+        .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+QUARANTINE_BY_DAY_SQL = inputs.LOADED_TABLES_SQL + """,
+latest AS (
+  SELECT DISTINCT p.* FROM payments p
+  JOIN (SELECT id, max(received_at) AS received_at FROM payments GROUP BY id) l
+    ON p.id = l.id AND p.received_at = l.received_at),
+judged AS (SELECT *, count(*) OVER (PARTITION BY id) > 1 AS conflicting FROM latest),
+rejected AS (
+  SELECT received_at, 'conflicting versions' AS reason FROM judged WHERE conflicting
+  UNION ALL SELECT received_at, 'unknown credit_card_id' FROM judged
+  WHERE NOT conflicting AND credit_card_id NOT IN (SELECT id FROM loaded_cards)
+  UNION ALL SELECT received_at, 'unknown company_id' FROM judged
+  WHERE NOT conflicting AND company_id NOT IN (SELECT company_id FROM loaded_companies)
+  UNION ALL SELECT received_at, 'unknown user_id' FROM judged
+  WHERE NOT conflicting AND user_id NOT IN (SELECT id FROM loaded_users))
+SELECT received_at::DATE AS day, reason, count(*)::BIGINT AS n_rows FROM rejected GROUP BY 1, 2
+"""

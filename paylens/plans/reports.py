@@ -326,6 +326,41 @@ GROUP BY c.company_id, c.company_name
 """
 
 
+def company_workload(spark: SparkSession, folder: str, threshold: int = 4) -> DataFrame:
+    """Every company with its approved payments, tier and busiest day, to plan capacity.
+
+    Idle companies have a count of 0 and no ``peak_day``.  Of equally busy days the
+    earliest counts; payments without a time count in the total only.
+    """
+    days = (approved_payments(spark, folder, "company_id", "timestamp")
+            .groupBy("company_id", F.to_date("timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    busiest = F.min(F.when(F.col("day").isNotNull(), F.struct((-F.col("n")).alias("n"), "day")))
+    work = days.groupBy("company_id").agg(F.sum("n").alias("transactions_number"),
+                                          busiest.alias("peak"))
+    return (loaded_companies(spark, folder).select("company_id", "company_name")
+            .join(work, "company_id", "left").fillna(0, ["transactions_number"])
+            .select("company_id", "company_name", "transactions_number",
+                    F.when(F.col("transactions_number") > threshold, f"> {threshold}")
+                    .otherwise(f"≤ {threshold}").alias("tier"),
+                    F.col("peak.day").alias("peak_day"),
+                    F.coalesce(-F.col("peak.n"), F.lit(0)).alias("peak_day_transactions")))
+
+
+COMPANY_WORKLOAD_SQL = LOADED_TABLES_SQL + """,
+totals AS (SELECT company_id, count(*) AS n FROM approved_payments GROUP BY company_id),
+peaks AS (
+  SELECT company_id, "timestamp"::DATE AS day, count(*) AS n FROM approved_payments
+  WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY n DESC, day) = 1)
+SELECT c.company_id, c.company_name, coalesce(t.n, 0)::BIGINT AS transactions_number,
+       CASE WHEN t.n > 4 THEN '> 4' ELSE '≤ 4' END AS tier, p.day AS peak_day,
+       coalesce(p.n, 0)::BIGINT AS peak_day_transactions
+FROM loaded_companies c LEFT JOIN totals t ON c.company_id = t.company_id
+LEFT JOIN peaks p ON c.company_id = p.company_id
+"""
+
+
 def heavy_user_counts(spark: SparkSession, folder: str, more_than: int = 30) -> DataFrame:
     """Users with more than ``more_than`` payments, declined included."""
     return (current_payments(spark, folder, ["user_id"]).filter(F.col("user_id").isNotNull())

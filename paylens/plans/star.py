@@ -193,6 +193,36 @@ def table_inventory(spark: SparkSession, folder: str, database: str = DATABASE
     return catalog.table_inventory(spark, database)
 
 
+def remove_idle_companies(spark: SparkSession, folder: str, database: str = DATABASE
+                          ) -> DataFrame:
+    """Take companies without approved payments out of table ``company`` and list them.
+
+    A company that any current payment names stays, as the payment would lose it:
+    it is listed with its ``blocking_payments`` and ``removed`` false.
+    """
+    companies = inputs.loaded_companies(spark, folder)
+    named = (inputs.current_payments(spark, folder, ["company_id", "declined"])
+             .groupBy("company_id").agg(F.count(F.lit(1)).alias("blocking_payments"),
+                                        F.count_if(~F.col("declined")).alias("_approved")))
+    report = (companies.select("company_id", "company_name").join(named, "company_id", "left")
+              .fillna(0, ["blocking_payments", "_approved"]).where("_approved = 0")
+              .select("company_id", "company_name", "blocking_payments",
+                      (F.col("blocking_payments") == 0).alias("removed")))
+    report = _write(report, "company_removals", f"{database}_audit")
+    _write(companies.join(report.where("removed"), "company_id", "left_anti")
+           .select(companies.columns), "company", database)
+    return report
+
+
+REMOVE_IDLE_COMPANIES_SQL = inputs.LOADED_TABLES_SQL + """
+SELECT c.company_id, c.company_name, count(p.id)::BIGINT AS blocking_payments,
+       count(p.id) = 0 AS removed
+FROM loaded_companies c LEFT JOIN current_payments p ON p.company_id = c.company_id
+WHERE c.company_id NOT IN (SELECT company_id FROM approved_payments WHERE company_id IS NOT NULL)
+GROUP BY c.company_id, c.company_name
+"""
+
+
 def cascade_delete_cards(spark: SparkSession, folder: str,
                          card_ids: list[str] | None = None,
                          database: str = DATABASE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Misuse of cards, baskets, retention and decline odds on rows made up for each rule."""
+"""Reports on cards, baskets, customers, companies and rejects, on rows made up for each rule."""
 
 import datetime as dt
 import math
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.logistic import logistic_fit
 from paylens.operators.ordering import with_previous
-from paylens.plans import behaviour
+from paylens.plans import analysis, behaviour, checks, reports, star
 from paylens.sources.raw import SCHEMAS
 
 
@@ -124,3 +124,51 @@ def test_decline_regression_has_three_terms(spark, data_dir):
     beta, errors = plain_fit(x, rows["declined"].to_numpy(float))
     assert np.allclose([r.coefficient for r in found], beta, rtol=1e-6)
     assert np.allclose([r.std_error for r in found], errors, rtol=1e-6)
+
+
+def test_company_reports_count_idle_and_blocked_companies(spark, folder):
+    rows = [("a", day(2), False), ("a", day(2, 5), False), ("a", day(1), False), ("a", day(1, 9), False),
+            ("a", None, False), ("a", day(3), True), ("b", day(1), True), ("b", day(1), None),
+            (None, day(1), False), ("d", None, False)]
+    path = folder(
+        companies=[{"company_id": c, "company_name": "Twin" if c in "bc" else c} for c in "abcd"],
+        payments=[{"id": f"p{i}", "company_id": c, "timestamp": t, "declined": no, "received_at": day(30)}
+                  for i, (c, t, no) in enumerate(rows)])
+    work = {r.company_id: tuple(r)[2:] for r in reports.company_workload(spark, path).collect()}
+    assert work == {"a": (5, "> 4", day(1).date(), 2), "b": (0, "≤ 4", None, 0),
+                    "c": (0, "≤ 4", None, 0), "d": (1, "≤ 4", None, 0)}
+    for _ in range(2):  # a second run finds and leaves the same
+        gone = {tuple(r) for r in star.remove_idle_companies(spark, path, "t_idle").collect()}
+        assert gone == {("b", "Twin", 2, False), ("c", "Twin", 0, True)}
+        assert {r.company_id for r in spark.table("t_idle.company").collect()} == {"a", "b", "d"}
+
+
+def test_monthly_average_counts_a_user_once_over_years(spark, folder):
+    from decimal import Decimal
+    rows = [(1, 2021, 10, False), (1, 2022, 20, False), (2, 2022, 0, False), (2, 2022, None, False),
+            (2, 2022, 99, True), (3, 2022, 7, False)]
+    path = folder(
+        users=[{"id": i, "source_file": "users_uk", "country": c} for i, c in ((1, "X"), (2, "X"), (3, None))],
+        payments=[{"id": f"p{i}", "user_id": u, "timestamp": dt.datetime(y, 5, 1), "declined": no,
+                   "amount": None if a is None else Decimal(a), "received_at": day(30)}
+                  for i, (u, y, a, no) in enumerate(rows)])
+    assert [tuple(r) for r in analysis.monthly_average_by_country(spark, path).collect()] == [
+        ("X", 5, 3, 2, 10.0, 15.0)]
+
+
+def test_quarantine_by_day_counts_each_reason(spark, folder):
+    late = dt.datetime(2022, 1, 3, 23, 59, 59, 999999)
+    path = folder(
+        companies=[{"company_id": "b"}], users=[{"id": 1, "source_file": "users_uk"}],
+        payments=[
+            {"id": "p1", "company_id": "x", "user_id": 9, "received_at": late},  # two unknown references
+            {"id": "p2", "company_id": "x", "received_at": day(1)},  # replaced by a later version
+            {"id": "p2", "company_id": "b", "received_at": day(2)},
+            {"id": "p3", "company_id": "x", "received_at": day(5)},  # two versions, one of them twice
+            {"id": "p3", "company_id": "b", "received_at": day(5)},
+            {"id": "p3", "company_id": "b", "received_at": day(5)},
+            {"id": "p4", "credit_card_id": "c", "received_at": dt.datetime(1969, 12, 31, 12)}])
+    assert {tuple(r) for r in checks.quarantine_by_day(spark, path).collect()} == {
+        (late.date(), "unknown company_id", 1), (late.date(), "unknown user_id", 1),
+        (day(5).date(), "conflicting versions", 2),
+        (dt.date(1969, 12, 31), "unknown credit_card_id", 1)}
