@@ -3,6 +3,10 @@
 Every stage takes ``(spark, docs, folder)`` and returns the rows that go on, with
 the columns of ``docs``; the last returns token ids.  ``folder`` holds the tables
 ``documents``, ``labels`` and ``benchmark``.
+
+Rows that share a ``doc_id`` count as one document where copies and benchmark
+passages are dropped: they stay or go together.  Rows without an id always pass
+these two stages.  Toxicity is judged row by row.
 """
 
 from __future__ import annotations

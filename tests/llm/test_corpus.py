@@ -159,3 +159,20 @@ def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     final = corpus_pipeline.run(spark, folder)
     assert final.columns == ["doc_id", "n_tokens", "ids"]
     assert final.select("doc_id").distinct().count() == final.count()
+
+
+def test_pipeline_rows_with_missing_and_repeated_ids(spark, prose, tmp_path):
+    copied, other, single, passage, clean = (prose(seed, 60) for seed in range(40, 45))
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted((tuple(r) for r in stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    left = [(1, copied), (3, single), (3, single), (4, None), (None, copied), (None, None)]
+    assert kept(corpus_pipeline.drop_near_duplicates, [*left, (2, copied), (2, other)]) == sorted(left, key=str)
+    left = [(1, clean), (None, passage), (None, None), (4, None)]
+    assert kept(corpus_pipeline.drop_contaminated, [*left, (5, passage), (5, clean)]) == sorted(left, key=str)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        assert kept(stage, []) == []
