@@ -288,6 +288,28 @@ def test_streaming_job_resumes_and_lists_every_tied_row(spark, data_dir):
     assert second.id == "P3"  # the first file was not read again
 
 
+def test_ingest_keeps_and_moves_each_payment_once(spark):
+    from paylens.sources.raw import PAYMENTS
+
+    at, source = dt.datetime(2021, 5, 1), f"{tempfile.mkdtemp()}/feed"
+    # Made-up payments: P2 has two rows that tie, P3 a card that nobody knows.
+    rows = [("P1", "C1", "1"), ("P1", "C1", "1"), ("P2", "C1", "1"), ("P2", "C1", "2"), ("P3", "C?", "1")]
+    spark.createDataFrame([(i, c, "b-1", 1, None, None, at, None, False, p, at) for i, c, p in rows],
+                          PAYMENTS).write.parquet(source)
+    known = [spark.createDataFrame([(v,)], f"id {t}").repartition(2)
+             for v, t in (("C1", "string"), ("b-1", "string"), (1, "bigint"))]
+    store, dims = feed.FeedStore.fresh(spark, "test-once"), feed.Dimensions(*known, known[0])
+    feed.run_ingest(spark, source, store, dims)
+    log = spark.read.parquet(store.versions)
+    assert {r.id: r.lo is None for r in log.collect()} == {"P1": True, "P2": False, "P3": True}
+    kept, rejected = feed.current_transactions(spark, store, dims, source)
+    assert [r.id for r in kept.collect()] == ["P1"]
+    assert sorted((r.row_key, r.reason) for r in rejected.collect()) == [
+        *[("P2", "different versions share the latest received_at")] * 2, ("P3", "unknown credit_card_id")]
+    for df in (kept, rejected):
+        assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_activity_tier_lists_idle_companies_on_request(spark, data_dir):
     from paylens.plans import reports
 
