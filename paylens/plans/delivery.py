@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.loading import union_all
@@ -16,6 +16,7 @@ from paylens.sources.raw import SCHEMAS, read_raw, table_path
 #: The raw table behind each star table; the other two are derived from several.
 SOURCES = {"company": "companies", "user": "users", "credit_card": "credit_cards",
            "product": "products", "transaction": "payments"}
+UNFIT_SCHEMA = "table_name string, file string, reason string, record string"
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -41,18 +42,20 @@ def load_delivery(spark: SparkSession, files: str, database: str = star.DATABASE
     All others follow the rules of ``load_star_schema``.  A rerun replaces the
     tables.  ``rows_read`` counts all records of a table's files.
     """
-    staged, unfit, read = _new_folder(spark, "delivered"), [], {}
+    staged, unfit = _new_folder(spark, "delivered"), [spark.createDataFrame([], UNFIT_SCHEMA)]
     for table, name in SOURCES.items():
-        records = _new_folder(spark, f"records-{name}")
-        exports.read_records(spark, name, f"{files}/{name}").write.parquet(records)
-        found = spark.read.parquet(records)
-        read[table] = found.agg(F.count(F.lit(1))).scalar()
-        found.where("_reason IS NULL").select(*SCHEMAS[name].names).write.parquet(
-            table_path(staged, name))
-        unfit.append(found.where("_reason IS NOT NULL").select(
-            F.lit(table).alias("table_name"), F.col("_file").alias("file"),
-            F.col("_reason").alias("reason"), F.col("_record").alias("record")))
-    save_table(union_all(unfit), f"{database}_quarantine", "delivered_records")
+        records, seen = exports.read_records(spark, name, f"{files}/{name}"), Observation()
+        (records.observe(seen, F.count("_reason").alias("unfit"))
+         .where("_reason IS NULL").select(*SCHEMAS[name].names)
+         .write.option("compression", "zstd").parquet(table_path(staged, name)))
+        if seen.get["unfit"]:  # the files are read again only where there is something to keep aside
+            unfit.append(records.where("_reason IS NOT NULL").select(
+                F.lit(table).alias("table_name"), F.col("_file").alias("file"),
+                F.col("_reason").alias("reason"), F.col("_record").alias("record")))
+    aside = save_table(union_all(unfit), f"{database}_quarantine", "delivered_records")
+    read = {table: read_raw(spark, staged, name).agg(F.count(F.lit(1))).scalar()
+            + aside.where(F.col("table_name") == table).agg(F.count(F.lit(1))).scalar()
+            for table, name in SOURCES.items()}
     star.load_star_schema(spark, staged, database)
     return union_all([
         spark.table(qualified(database, table)).agg(F.count(F.lit(1)).alias("rows_written"))

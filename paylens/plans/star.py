@@ -66,9 +66,9 @@ def _load_transactions(spark: SparkSession, folder: str, database: str,
                        ) -> tuple[DataFrame, DataFrame]:
     raw = read_raw(spark, folder, "payments")
     # Both the table and its quarantine come from one per-id resolution.
-    resolved = catalog.materialize(loading.resolve_payment_versions(raw))
-    kept, rejected = loading.current_payments_of(raw, card_ids, company_ids, user_ids,
-                                                 resolved)
+    resolved = catalog.stored(loading.resolve_payment_versions(raw))
+    kept, rejected = loading.judge_resolved_payments(raw, resolved, card_ids, company_ids,
+                                                     user_ids)
     rejected = _quarantine(rejected, "transaction", database)
     return _write(kept, "transaction", database), rejected
 

@@ -73,7 +73,7 @@ def read_records(spark: SparkSession, name: str, path: str) -> DataFrame:
     ``_reason`` is null for records that fit.  Others have too few or too many
     fields, or text that is no value of the column's type; ``_record`` then
     holds them as they were read.  Spark needs all columns to judge a record, so
-    write the result before filtering it.
+    select those of the table or ``_record`` whenever you filter the result.
     """
     schema, order = SCHEMAS[name], file_columns(name)
     split = [SPLIT_BY[name]] if name in SPLIT_BY else []

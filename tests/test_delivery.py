@@ -54,6 +54,15 @@ def test_the_same_tables_as_without_files(spark, data_dir):
     assert spark.table("t_csv_quarantine.delivered_records").isEmpty()
 
 
+def test_delivered_records_are_stored_once(spark, data_dir, tmp_path, monkeypatch):
+    files = delivery.export_raw_tables(spark, f"{data_dir}/sf0.001", str(tmp_path / "out"))
+    monkeypatch.setattr(delivery, "_new_folder", lambda _, name: str(tmp_path / "new" / name))
+    delivery.load_delivery(spark, files, "t_once")
+    assert [p.name for p in (tmp_path / "new").iterdir()] == ["delivered"]
+    payments = spark.read.parquet(str(tmp_path / "new/delivered/payments.parquet"))
+    assert payments.columns == SCHEMAS["payments"].names
+
+
 def test_records_that_do_not_fit_are_kept_aside(spark, data_dir, tmp_path):
     files = delivery.export_raw_tables(spark, f"{data_dir}/sf0.001", str(tmp_path / "out"))
     before = {r.table_name: r.rows_read for r in delivery.load_delivery(spark, files, "t_unfit").collect()}
