@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paylens.operators.loading import union_all
 from paylens.plans import star
 from paylens.sources import exports
-from paylens.sources.catalog import checkpoint_folder, qualified, save_table
+from paylens.sources.catalog import checkpoint_folder, save_table
 from paylens.sources.raw import SCHEMAS, read_raw, table_path
 
 #: The raw table behind each star table; the other two are derived from several.
@@ -43,25 +43,21 @@ def load_delivery(spark: SparkSession, files: str, database: str = star.DATABASE
     tables.  ``rows_read`` counts all records of a table's files.
     """
     staged, unfit = _new_folder(spark, "delivered"), [spark.createDataFrame([], UNFIT_SCHEMA)]
+    read = {}
     for table, name in SOURCES.items():
         records, seen = exports.read_records(spark, name, f"{files}/{name}"), Observation()
-        (records.observe(seen, F.count("_reason").alias("unfit"))
+        (records.observe(seen, F.count(F.lit(1)).alias("read"), F.count("_reason").alias("unfit"))
          .where("_reason IS NULL").select(*SCHEMAS[name].names)
          .write.option("compression", "zstd").parquet(table_path(staged, name)))
+        read[table] = seen.get["read"]
         if seen.get["unfit"]:  # the files are read again only where there is something to keep aside
             unfit.append(records.where("_reason IS NOT NULL").select(
                 F.lit(table).alias("table_name"), F.col("_file").alias("file"),
                 F.col("_reason").alias("reason"), F.col("_record").alias("record")))
-    aside = save_table(union_all(unfit), f"{database}_quarantine", "delivered_records")
-    read = {table: read_raw(spark, staged, name).agg(F.count(F.lit(1))).scalar()
-            + aside.where(F.col("table_name") == table).agg(F.count(F.lit(1))).scalar()
-            for table, name in SOURCES.items()}
-    star.load_star_schema(spark, staged, database)
-    return union_all([
-        spark.table(qualified(database, table)).agg(F.count(F.lit(1)).alias("rows_written"))
-        .select(F.lit(table).alias("table_name"),
-                read.get(table, F.lit(None)).cast("long").alias("rows_read"), "rows_written")
-        for table in star.STAR_TABLES])
+    save_table(union_all(unfit), f"{database}_quarantine", "delivered_records")
+    rows_read = F.create_map(*[F.lit(x) for pair in read.items() for x in pair])[F.col("table_name")]
+    return star.load_star_schema(spark, staged, database).select(
+        "table_name", rows_read.cast("long").alias("rows_read"), "rows_written")
 
 
 def load_star_schema_from_csv(spark: SparkSession, folder: str, database: str = star.DATABASE

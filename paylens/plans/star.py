@@ -26,51 +26,56 @@ STAR_TABLES = ("company", "user", "credit_card", "product", "transaction",
                "transaction_product", "credit_card_status")
 HISTORY = "credit_card_status_history"
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1)
+#: Takes up the rows written by qualified table name, where a caller asks for them.
+Counts = dict[str, int] | None
 
 
-def _write(df: DataFrame, table: str, database: str) -> DataFrame:
-    return catalog.save_table(df, database, table)
+def _write(df: DataFrame, table: str, database: str, counts: Counts = None) -> DataFrame:
+    return catalog.save_table(df, database, table, counts=counts)
 
 
-def _quarantine(df: DataFrame, table: str, database: str) -> DataFrame:
-    return catalog.save_table(df, f"{database}_quarantine", table)
+def _quarantine(df: DataFrame, table: str, database: str, counts: Counts = None) -> DataFrame:
+    return catalog.save_table(df, f"{database}_quarantine", table, counts=counts)
 
 
-def load_companies(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+def load_companies(spark: SparkSession, folder: str, database: str = DATABASE,
+                   counts: Counts = None) -> DataFrame:
     """Write table ``company`` with tidied country text."""
-    return _write(inputs.loaded_companies(spark, folder), "company", database)
+    return _write(inputs.loaded_companies(spark, folder), "company", database, counts)
 
 
-def load_users(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+def load_users(spark: SparkSession, folder: str, database: str = DATABASE,
+               counts: Counts = None) -> DataFrame:
     """Write table ``user``: one row per id from the three regional files."""
     kept, rejected = loading.resolve_users(read_raw(spark, folder, "users"))
-    _quarantine(rejected, "user", database)
-    return _write(kept, "user", database)
+    _quarantine(rejected, "user", database, counts)
+    return _write(kept, "user", database, counts)
 
 
-def load_credit_cards(spark: SparkSession, folder: str, database: str = DATABASE
-                      ) -> DataFrame:
+def load_credit_cards(spark: SparkSession, folder: str, database: str = DATABASE,
+                      counts: Counts = None) -> DataFrame:
     """Write table ``credit_card``: one row per card id."""
-    return _write(inputs.loaded_cards(spark, folder), "credit_card", database)
+    return _write(inputs.loaded_cards(spark, folder), "credit_card", database, counts)
 
 
-def load_products(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
+def load_products(spark: SparkSession, folder: str, database: str = DATABASE,
+                  counts: Counts = None) -> DataFrame:
     """Write table ``product`` with decimal prices and the currency."""
     kept, rejected = loading.resolve_products(read_raw(spark, folder, "products"))
-    _quarantine(rejected, "product", database)
-    return _write(kept, "product", database)
+    _quarantine(rejected, "product", database, counts)
+    return _write(kept, "product", database, counts)
 
 
 def _load_transactions(spark: SparkSession, folder: str, database: str,
-                       card_ids: DataFrame, company_ids: DataFrame, user_ids: DataFrame
-                       ) -> tuple[DataFrame, DataFrame]:
+                       card_ids: DataFrame, company_ids: DataFrame, user_ids: DataFrame,
+                       counts: Counts = None) -> DataFrame:
     raw = read_raw(spark, folder, "payments")
     # Both the table and its quarantine come from one per-id resolution.
     resolved = catalog.stored(loading.resolve_payment_versions(raw))
     kept, rejected = loading.judge_resolved_payments(raw, resolved, card_ids, company_ids,
                                                      user_ids)
-    rejected = _quarantine(rejected, "transaction", database)
-    return _write(kept, "transaction", database), rejected
+    _quarantine(rejected, "transaction", database, counts)
+    return _write(kept, "transaction", database, counts)
 
 
 def load_payments(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
@@ -79,7 +84,7 @@ def load_payments(spark: SparkSession, folder: str, database: str = DATABASE) ->
         spark, folder, database,
         inputs.loaded_cards(spark, folder).select("id"),
         inputs.loaded_companies(spark, folder).select("company_id"),
-        inputs.loaded_users(spark, folder).select("id"))[0]
+        inputs.loaded_users(spark, folder).select("id"))
 
 
 def build_payment_products(spark: SparkSession, folder: str, database: str = DATABASE
@@ -154,36 +159,23 @@ def load_star_schema(spark: SparkSession, folder: str, database: str = DATABASE
 
     The database and the tables are first created with their declared types
     if absent; each step then replaces its table, so a rerun gives the same
-    tables.
+    tables.  Rows are counted as they are written.
     """
     catalog.create_tables(spark, database, {t: catalog.STAR_TABLE_DDL[t] for t in STAR_TABLES})
-    company = load_companies(spark, folder, database)
-    user = load_users(spark, folder, database)
-    card = load_credit_cards(spark, folder, database)
-    product = load_products(spark, folder, database)
-    tx, tx_rejected = _load_transactions(
+    counts: dict[str, int] = {}
+    company = load_companies(spark, folder, database, counts)
+    user = load_users(spark, folder, database, counts)
+    card = load_credit_cards(spark, folder, database, counts)
+    product = load_products(spark, folder, database, counts)
+    tx = _load_transactions(
         spark, folder, database, card.select("id"), company.select("company_id"),
-        user.select("id"))
-    bridge = _write(payment_products(tx, product), "transaction_product", database)
-    status = _write(card_ops.card_status_exactly(card, tx), "credit_card_status", database)
-    quarantine = {
-        "user": spark.table(catalog.qualified(f"{database}_quarantine", "user")),
-        "product": spark.table(catalog.qualified(f"{database}_quarantine", "product")),
-        "transaction": tx_rejected,
-    }
-    written = {"company": company, "user": user, "credit_card": card, "product": product,
-               "transaction": tx, "transaction_product": bridge,
-               "credit_card_status": status}
-    parts = []
-    for name in STAR_TABLES:
-        rejected = quarantine.get(name)
-        rejected_count = (rejected.agg(F.count(F.lit(1))).scalar() if rejected is not None
-                          else F.lit(0).cast("long"))
-        parts.append(
-            written[name].agg(F.count(F.lit(1)).alias("rows_written"))
-            .select(F.lit(name).alias("table_name"), "rows_written",
-                    rejected_count.alias("rows_rejected")))
-    return loading.union_all(parts)
+        user.select("id"), counts)
+    _write(payment_products(tx, product), "transaction_product", database, counts)
+    _write(card_ops.card_status_exactly(card, tx), "credit_card_status", database, counts)
+    rows = ", ".join(f"('{t}', {counts[catalog.qualified(database, t)]}L, "
+                     f"{counts.get(catalog.qualified(f'{database}_quarantine', t), 0)}L)"
+                     for t in STAR_TABLES)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t(table_name, rows_written, rows_rejected)")
 
 
 def table_inventory(spark: SparkSession, folder: str, database: str = DATABASE

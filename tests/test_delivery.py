@@ -63,6 +63,36 @@ def test_delivered_records_are_stored_once(spark, data_dir, tmp_path, monkeypatc
     assert payments.columns == SCHEMAS["payments"].names
 
 
+def _raw_folder(spark, path, rows):
+    """A raw folder holding ``rows`` by table, each a dict of the columns that aren't null."""
+    for name in ("companies", "users", "credit_cards", "products", "payments"):
+        spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[name].names) for r in rows.get(name, [])],
+                              SCHEMAS[name]).write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    day = dt.datetime(2022, 1, 1)
+    folder = _raw_folder(spark, tmp_path / "raw", {
+        "companies": [{"company_id": "b-1"}, {"company_id": "b-2", "country": ""}],
+        "users": [{"id": 1, "source_file": "users_uk"}] * 2 + [
+            {"id": 1, "name": "x", "source_file": "users_ca"}, {"id": 2, "source_file": "users_usa"}],
+        "credit_cards": [{"id": "c-1"}] * 2,
+        "payments": [{"id": "p-1", "received_at": day}] * 3 + [
+            {"id": "p-2", "company_id": "b-9", "received_at": day},
+            {"id": "p-3", "user_id": 1, "received_at": day}, {"id": "p-3", "user_id": 2, "received_at": day}]})
+    report = delivery.load_star_schema_from_csv(spark, folder, "t_counted")
+    assert report.inputFiles() == []  # nothing is read again for the counts
+    assert {tuple(r) for r in report.collect()} == {
+        ("company", 2, 2), ("user", 4, 2), ("credit_card", 2, 1), ("product", 0, 0), ("transaction", 6, 1),
+        ("transaction_product", None, 0), ("credit_card_status", None, 1)}
+    loaded = star.load_star_schema(spark, folder, "t_counted")
+    assert loaded.inputFiles() == []
+    assert {r.table_name: r.rows_rejected for r in loaded.collect() if r.rows_rejected} == {
+        "user": 1, "transaction": 3}
+    assert spark.table("t_counted_quarantine.transaction").count() == 3
+
+
 def test_records_that_do_not_fit_are_kept_aside(spark, data_dir, tmp_path):
     files = delivery.export_raw_tables(spark, f"{data_dir}/sf0.001", str(tmp_path / "out"))
     before = {r.table_name: r.rows_read for r in delivery.load_delivery(spark, files, "t_unfit").collect()}
