@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -288,6 +289,40 @@ def test_streaming_job_resumes_and_lists_every_tied_row(spark, data_dir):
     assert second.id == "P3"  # the first file was not read again
 
 
+def test_streamed_card_statuses_follow_moved_and_tied_payments(spark, monkeypatch):
+    from paylens.sources.raw import SCHEMAS
+
+    folder, store = tempfile.mkdtemp(), f"{tempfile.mkdtemp()}/store"
+    for name, keys in (("companies", [("b-1",)]), ("users", [(1,)]),
+                       ("credit_cards", [("C1",), ("C1",), ("C2",), ("C3",), ("C4",)])):
+        schema = SCHEMAS[name]
+        spark.createDataFrame([k + (None,) * (len(schema) - 1) for k in keys], schema).write.parquet(
+            f"{folder}/{name}.parquet")
+    written, save = [], catalog.save_table
+    monkeypatch.setattr(catalog, "save_table", lambda df, *to: written.append(to) or save(df, *to))
+
+    def arrive(day, *payments):  # made-up declines: id, card and amount, some of them repeated
+        if payments:
+            at = dt.datetime(2021, 5, day)
+            spark.createDataFrame([(i, card, None, None, None, None, dt.datetime(2021, 5, 1), amount, True,
+                                    None, at) for i, card, amount in payments],
+                                  SCHEMAS["payments"]).coalesce(1).write.mode("append").parquet(
+                f"{folder}/payments.parquet")
+        written.clear()
+        found = stream_jobs.streaming_card_status(spark, folder, "t_moved", store)
+        assert written == [("t_moved", "credit_card_status")]  # once per batch
+        assert_same(found, folder, star.BUILD_CARD_STATUS_SQL)
+        return {r.credit_card_id for r in found.collect() if r.card_status == "Inactive"}
+
+    assert arrive(2, ("P1", "C1", None), ("P2", "C1", None), ("P3", "C1", None), ("P3", "C1", None),
+                  ("P4", "C2", None), ("P5", "C2", None), ("P6", "C3", None), ("P7", "C3", None),
+                  ("P8", "C3", None), ("P9", None, None), ("P0", "C?", None)) == {"C1", "C3"}
+    # P3 moves to another card, and P8 gets a second row that ties with its first.
+    assert arrive(3, ("P3", "C2", None)) == {"C2", "C3"}
+    assert arrive(2, ("P8", "C3", Decimal("1.00"))) == {"C2"}
+    assert arrive(4) == {"C2"}
+
+
 def test_ingest_keeps_and_moves_each_payment_once(spark):
     from paylens.sources.raw import PAYMENTS
 
