@@ -181,7 +181,7 @@ def load_star_schema(spark: SparkSession, folder: str, database: str = DATABASE
 def table_inventory(spark: SparkSession, folder: str, database: str = DATABASE
                     ) -> DataFrame:
     """Load the star schema, then list every table of the database with its row count."""
-    load_star_schema(spark, folder, database).collect()
+    load_star_schema(spark, folder, database)
     return catalog.table_inventory(spark, database)
 
 

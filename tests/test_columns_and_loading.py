@@ -97,6 +97,26 @@ def test_reference_checks_allow_nulls(spark):
     assert bad.row_key == "B" and bad.reason == "unknown credit_card_id"
 
 
+def test_unknown_references_are_found_in_one_pass(spark, tmp_path, monkeypatch):
+    # Made-up payments: card, company and user; "7" is a known card and user, but no company.
+    refs = {"P1": ("7", "b-1", 7), "P2": (None, None, None), "P3": ("7", "7", 7), "P4": ("c-9", "b-1", 8),
+            "P5": ("", "b-1", None)}
+    at = dt.datetime(2021, 5, 1)
+    raw = spark.createDataFrame([(i, *r, None, None, at, None, False, None, at) for i, r in refs.items()] * 2,
+                                PAYMENTS)
+    loading.resolve_payment_versions(raw).write.parquet(f"{tmp_path}/resolved")
+    saved = []
+    monkeypatch.setattr(loading, "stored", lambda df: saved.append(df) or df)
+    kept, rejected = loading.judge_resolved_payments(
+        raw, spark.read.parquet(f"{tmp_path}/resolved"), spark.createDataFrame([("7",)], "id string"),
+        spark.createDataFrame([("b-1",)], "company_id string"), spark.createDataFrame([(7,)], "id bigint"))
+    assert saved[0]._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 1
+    assert {r.id for r in kept.collect()} == {"P1", "P2"}
+    assert {(r.row_key, r.reason) for r in rejected.collect()} == {
+        ("P3", "unknown company_id"), ("P4", "unknown credit_card_id; unknown user_id"),
+        ("P5", "unknown credit_card_id")}
+
+
 def test_users_first_file_wins(spark):
     cols = "id bigint, name string, surname string, phone string, email string, " \
            "birth_date string, country string, city string, postal_code string, " \
